@@ -21,8 +21,14 @@ from tickerpulse.operators.latest import (
     latest_per_key,
 )
 from tickerpulse.operators.ordering import positions
-from tickerpulse.session import configure
-from tickerpulse.sources.mention_store import MENTION_COLUMNS, NEWEST_FIRST, partition_filter
+from tickerpulse.session import configure, run_folder
+from tickerpulse.sources.mention_store import (
+    MENTION_COLUMNS,
+    newest_first,
+    partition_filter,
+    read_mentions,
+    write_mentions,
+)
 from tickerpulse.sources.tables import read_table
 
 LOOKUP_DAY = dt.date(2024, 2, 14)
@@ -149,7 +155,7 @@ def newest_first_rows(mentions: DataFrame, as_of: dt.date = NEWEST_DAY) -> DataF
     ascending -- a total order on the current rows, so numbering is stable.
     """
     current = current_mentions(mentions.where(partition_filter(as_of)))
-    order = NEWEST_FIRST + [F.col("cleaned_tweet").asc(), F.col("ticker").asc()]
+    order = newest_first() + [F.col("cleaned_tweet").asc(), F.col("ticker").asc()]
     numbered = positions(current, [], order, "seq", salt=False)
     return numbered.select("seq", *MENTION_COLUMNS)
 
@@ -207,6 +213,13 @@ def mentions_for_day(spark: SparkSession, base: str) -> DataFrame:
     return _mentions(spark, base).where(partition_filter(LOOKUP_DAY))
 
 
-def newest_first(spark: SparkSession, base: str) -> DataFrame:
+def newest_first_job(spark: SparkSession, base: str) -> DataFrame:
     """The current mentions of the Mondays of January 2024, newest first."""
     return newest_first_rows(_mentions(spark, base), NEWEST_DAY)
+
+
+def write_mention_partitions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the whole mention table as one batch of the partitioned store; read it back."""
+    path = run_folder(spark, "mention_store")
+    write_mentions(_mentions(spark, base), path, "mentions")
+    return read_mentions(spark, path)

@@ -43,7 +43,10 @@ MENTION_SCHEMA = T.StructType(
 MENTION_COLUMNS = [f.name for f in MENTION_SCHEMA.fields]
 STORED_SCHEMA = T.StructType(MENTION_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
-NEWEST_FIRST = [F.col("hour").desc(), F.col("minute").desc(), F.col("second").desc()]
+
+def newest_first() -> list[Column]:
+    """Sort order of a stored partition: hour, minute, second descending."""
+    return [F.col("hour").desc(), F.col("minute").desc(), F.col("second").desc()]
 
 
 def to_mention_schema(df: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def write_mentions(df: DataFrame, path: str, batch_id: str | int) -> None:
     """
     rows = to_mention_schema(df).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
     rows = rows.hint("rebalance", *PARTITION_COLUMNS)
-    rows = rows.sortWithinPartitions(*PARTITION_COLUMNS, *NEWEST_FIRST)
+    rows = rows.sortWithinPartitions(*PARTITION_COLUMNS, *newest_first())
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -113,7 +116,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, checkpoint_dir
     merged.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").parquet(checkpoint_dir)
     staged = spark.read.schema(MENTION_SCHEMA).parquet(checkpoint_dir)
     (
-        staged.sortWithinPartitions(*PARTITION_COLUMNS, *NEWEST_FIRST)
+        staged.sortWithinPartitions(*PARTITION_COLUMNS, *newest_first())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -127,7 +130,7 @@ def write_keyed_table(df: DataFrame, path: str) -> None:
     (
         to_mention_schema(df)
         .hint("rebalance", *PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, *NEWEST_FIRST)
+        .sortWithinPartitions(*PARTITION_COLUMNS, *newest_first())
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

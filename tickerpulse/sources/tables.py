@@ -12,3 +12,12 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``base``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def table_stream_path(base: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``.
+
+    File streams list folders, while a table may be one Parquet file; a glob
+    that matches exactly ``<name>.parquet`` (file or folder) serves both.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
