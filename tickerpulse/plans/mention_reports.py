@@ -152,10 +152,11 @@ def newest_first_rows(mentions: DataFrame, as_of: dt.date = NEWEST_DAY) -> DataF
     """One partition's current mentions numbered newest first.
 
     Order: hour, minute, second descending, then cleaned text and ticker
-    ascending -- a total order on the current rows, so numbering is stable.
+    ascending (nulls last) -- a total order on the current rows, so numbering
+    is stable.
     """
     current = current_mentions(mentions.where(partition_filter(as_of)))
-    order = newest_first() + [F.col("cleaned_tweet").asc(), F.col("ticker").asc()]
+    order = newest_first() + [F.col("cleaned_tweet").asc_nulls_last(), F.col("ticker").asc_nulls_last()]
     numbered = positions(current, [], order, "seq", salt=False)
     return numbered.select("seq", *MENTION_COLUMNS)
 
