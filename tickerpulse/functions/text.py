@@ -28,10 +28,12 @@ CASHTAG_LIKE = r"\$\p{L}"
 TAG_BODY = r"[\p{L}\p{Nd}_]+"
 LINK = f"https?://{NOT_WHITESPACE}*"
 HANDLE_OR_HASHTAG = f"[@#]{TAG_BODY}"
-# Reserved words removed as whole tokens, case-sensitive.
+# Reserved words removed as whole tokens, case-sensitive. The word comes first
+# in the pattern so the matcher only checks token boundaries where it occurs.
 RESERVED_WORDS = ("RT", "FAV")
+_RESERVED = "|".join(RESERVED_WORDS)
 RESERVED = (
-    f"(?<!{NOT_WHITESPACE})(?:{'|'.join(RESERVED_WORDS)})(?!{NOT_WHITESPACE})"
+    f"(?:{_RESERVED})(?!{NOT_WHITESPACE})(?<=(?:^|[{WHITESPACE_CLASS}])(?:{_RESERVED}))"
 )
 # ASCII punctuation (the 32 marks, '_' included), ASCII digits and whitespace.
 PUNCT_DIGIT_SPACE_RUN = f"[!-/:-@\\[-`{{-~0-9{WHITESPACE_CLASS}]+"
@@ -67,16 +69,23 @@ def malformed_cashtags(text: Column) -> Column:
     )
 
 
-def strip_markup(text: Column) -> Column:
-    """Remove links, @handles, #hashtags and the RT / FAV tokens; collapse blanks.
+def remove_markup(text: Column) -> Column:
+    """Remove links, then @handles and #hashtags, then whole RT / FAV tokens.
 
     Links go first, so handles or hashtags inside a link vanish with it.
-    ``'RT @desk buy #stocks https://example.com/p'`` gives ``'buy'``.
+    Whitespace is left as it is.
     """
     out = F.regexp_replace(text, LINK, "")
     out = F.regexp_replace(out, HANDLE_OR_HASHTAG, "")
-    out = F.regexp_replace(out, RESERVED, "")
-    return F.trim(F.regexp_replace(out, WHITESPACE_RUN, " "))
+    return F.regexp_replace(out, RESERVED, "")
+
+
+def strip_markup(text: Column) -> Column:
+    """:func:`remove_markup`, then whitespace runs made single spaces and trimmed.
+
+    ``'RT @desk buy #stocks https://example.com/p'`` gives ``'buy'``.
+    """
+    return F.trim(F.regexp_replace(remove_markup(text), WHITESPACE_RUN, " "))
 
 
 def strip_punctuation(text: Column) -> Column:

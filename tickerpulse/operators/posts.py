@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.text import cashtags
 from tickerpulse.functions.timeparts import event_time
 from tickerpulse.operators.once import with_columns_once
+from tickerpulse.operators.sizing import spread
 from tickerpulse.sources.topic import decode
 
 POST_KEY = ["created_at", "text"]
@@ -29,11 +30,12 @@ POST_KEY = ["created_at", "text"]
 def decoded_records(messages: DataFrame) -> DataFrame:
     """Topic records with ``broker_time``, ``created_at``, ``text``, ``event_time``.
 
-    Narrow: one output row per input row, copies included.
+    One output row per input row, copies included; a coarse input is first
+    spread over all task slots (:func:`tickerpulse.operators.sizing.spread`).
     """
-    slim = messages.select(
+    slim = spread(messages.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), "value"
-    )
+    ))
     return with_columns_once(decode(slim), {"event_time": event_time(F.col("created_at"))})
 
 
@@ -46,29 +48,19 @@ def valid_posts_filter() -> F.Column:
     return F.col("text").isNotNull() & F.col("event_time").isNotNull()
 
 
-def posts(
-    messages: DataFrame,
-    where: F.Column | None = None,
-    keep_first_record: bool = False,
-) -> DataFrame:
+def posts(messages: DataFrame, where: F.Column | None = None) -> DataFrame:
     """One row per post ``(created_at, text)`` with ``event_time`` and ``tickers``.
 
     ``where`` filters records before the deduplicating shuffle (it may use
-    ``text``, ``event_time``, ``broker_time`` and ``tickers``). With
-    ``keep_first_record`` the smallest ``(partition, offset)`` carrying the post
-    is kept as ``partition`` and ``offset``.
+    ``text``, ``event_time``, ``broker_time`` and ``tickers``). Only the fixed-width
+    event time travels through the aggregation, so it is a hash aggregation
+    combined map-side; the cashtags are extracted again from the text after it.
     """
     recs = decoded_records(messages).where(valid_posts_filter())
-    recs = with_columns_once(recs, {"tickers": cashtags(F.col("text"))})
     if where is not None:
-        recs = recs.where(where)
-    aggs = [F.first("event_time").alias("event_time"), F.first("tickers").alias("tickers")]
-    if keep_first_record:
-        aggs.append(F.min(F.struct("partition", "offset")).alias("_rec"))
-    out = recs.groupBy(*POST_KEY).agg(*aggs)
-    if keep_first_record:
-        out = out.select(*POST_KEY, "event_time", "tickers", "_rec.partition", "_rec.offset")
-    return out
+        recs = with_columns_once(recs, {"tickers": cashtags(F.col("text"))}).where(where)
+    out = recs.groupBy(*POST_KEY).agg(F.first("event_time").alias("event_time"))
+    return out.withColumn("tickers", cashtags(F.col("text")))
 
 
 def has_cashtag() -> F.Column:

@@ -21,3 +21,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFr
     sides (or AQE picks a strategy from runtime sizes).
     """
     return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work every task slot when the input is too coarse.
+
+    A small table stored as one file with one row group is read by a single
+    task, which then parses every JSON value and runs every regular expression
+    alone. When the input has fewer partitions than the session has task
+    slots, rows are dealt round-robin over all slots first. Large inputs
+    already have more partitions than slots and pass through untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -15,6 +15,7 @@ from tickerpulse.functions.emoji import EmojiNames
 from tickerpulse.functions.text import (
     cashtags,
     malformed_cashtags,
+    remove_markup,
     strip_markup,
     strip_punctuation,
 )
@@ -33,9 +34,10 @@ def clean_text(text: F.Column, emoji: EmojiNames) -> F.Column:
     In order: emoji named (``:name:``), markup removed (links, handles,
     hashtags, RT / FAV), then ASCII punctuation, '_', digits and whitespace runs
     made single spaces and the ends trimmed. ``'RT @desk: $AAPL up 🚀 #x'``
-    gives ``'AAPL up rocket'``.
+    gives ``'AAPL up rocket'``. (The last step collapses whitespace, so the
+    markup step leaves it alone.)
     """
-    return strip_punctuation(strip_markup(emoji.replace(text)))
+    return strip_punctuation(remove_markup(emoji.replace(text)))
 
 
 def with_text(messages: DataFrame) -> DataFrame:

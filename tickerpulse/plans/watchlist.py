@@ -17,6 +17,7 @@ from tickerpulse.functions.text import cashtags
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import decoded_records, post_tickers, posts
 from tickerpulse.operators.ranking import top_k
+from tickerpulse.operators.sizing import spread
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table
 from tickerpulse.sources.topic import is_json_object
@@ -95,7 +96,7 @@ FRAME_FIELDS = "created_at string, text string"
 
 def post_fields(raw_posts: DataFrame) -> DataFrame:
     """Each JSON-object frame reduced to ``created_at`` and ``text`` and re-serialised."""
-    frames = raw_posts.where(is_json_object("value"))
+    frames = spread(raw_posts.select("received_at", "value")).where(is_json_object("value"))
     parsed = frames.select("received_at", F.inline(F.array(F.from_json("value", FRAME_FIELDS))))
     return parsed.select(
         "received_at", "created_at", "text", F.to_json(F.struct("created_at", "text")).alias("value")
@@ -108,7 +109,7 @@ def tracked_frames(raw_posts: DataFrame, syms: list[str]) -> DataFrame:
     The watchlist filter runs on each frame before the deduplicating shuffle,
     so only tracked frames are shuffled.
     """
-    frames = raw_posts.where(is_json_object("value")).select(
+    frames = spread(raw_posts.select("value")).where(is_json_object("value")).select(
         "value", F.inline(F.array(F.from_json("value", FRAME_FIELDS)))
     )
     frames = frames.where(F.col("text").isNotNull())

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.operators.sizing import spread
+
 FRAME_SCHEMA = (
     "id bigint, text string, created_at string, user struct<id: bigint>, "
     "delete struct<status: struct<id: bigint>>"
@@ -20,7 +22,7 @@ FRAME_SCHEMA = (
 
 def parsed_frames(raw_posts: DataFrame) -> DataFrame:
     """``received_at, value`` plus the parsed frame fields (parsed once per row)."""
-    return raw_posts.select(
+    return spread(raw_posts.select("received_at", "value")).select(
         "received_at", "value", F.inline(F.array(F.from_json("value", FRAME_SCHEMA)))
     )
 
