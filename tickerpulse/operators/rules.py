@@ -1,10 +1,12 @@
 """Rule-based valence scoring (Hutto and Gilbert, ICWSM 2014) as a Spark job.
 
-Words of a text are exploded with their position and looked up (lower-cased)
-in the lexicon with a broadcast join. A window over one text's words, ordered
-by position, gives each word its three predecessors -- the window is
-partitioned by the text's id, so it never holds more than one text. On top of
-the lexicon valence ``v`` of a word:
+Each text becomes one row per word carrying, besides the word, its three
+predecessors and the text-wide facts the rules need (whether the whole text is
+shouted, where its first 'but' is) -- all taken from the text's own word array
+inside its row, so no window or extra shuffle is needed and the text itself is
+never copied per word. Words and predecessors are looked up (lower-cased) in
+the lexicon with broadcast joins. On top of the lexicon valence ``v`` of a
+word:
 
 * capitals: an all-caps word in a text that is not all caps adds
   ``C_INCR`` to ``|v|``;
@@ -70,66 +72,87 @@ def _shouted(tok: Column) -> Column:
     return (tok == F.upper(tok)) & (tok != F.lower(tok))
 
 
+def _lookup(lexicon: DataFrame, word_col: str, valence_col: str) -> DataFrame:
+    return broadcast_if_small(
+        lexicon.select(F.col("token").alias(word_col), F.col("valence").cast("double").alias(valence_col))
+    )
+
+
 def rule_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """``text_col, s, score``: the rule-based score of every text (0 without lexicon words).
 
     Each text becomes one header row (carrying the text) and one row per word
-    (carrying only ``key``), so the text is never copied per word; the header
-    sorts before the words and takes no part in the rules.
+    (carrying only ``key`` and the word's context); one aggregation on ``key``
+    sums the word valences and takes the text back from the header.
     """
+    ws = words(F.col(text_col))
+    low = F.transform(ws, lambda w: F.lower(w))
+    caps = F.transform(ws, _shouted)
+    staged = texts.select(
+        key,
+        F.col(text_col).alias("_h"),
+        ws.alias("_ws"),
+        low.alias("_low"),
+        caps.alias("_caps"),
+        F.forall(caps, lambda c: c).alias("all_caps"),
+        (F.array_position(low, "but") - 1).cast("int").alias("but_at"),
+    )
+
+    def ctx(arr: str, i, back: int) -> Column:
+        return F.when(i >= back, F.element_at(F.col(arr), i - back + 1))
+
+    body = F.transform(
+        F.col("_low"),
+        lambda w, i: F.struct(
+            F.lit(None).cast("string").alias("h"),
+            i.alias("pos"),
+            w.alias("low"),
+            F.element_at(F.col("_caps"), i + 1).alias("caps"),
+            *[ctx("_low", i, b).alias(f"p{b}") for b in (1, 2, 3)],
+            *[ctx("_caps", i, b).alias(f"c{b}") for b in (1, 2, 3)],
+        ),
+    )
     head = F.array(
         F.struct(
-            F.col(text_col).alias("h"),
+            F.col("_h").alias("h"),
             F.lit(-1).alias("pos"),
-            F.lit(None).cast("string").alias("tok"),
+            F.lit(None).cast("string").alias("low"),
+            F.lit(None).cast("boolean").alias("caps"),
+            *[F.lit(None).cast("string").alias(f"p{b}") for b in (1, 2, 3)],
+            *[F.lit(None).cast("boolean").alias(f"c{b}") for b in (1, 2, 3)],
         )
     )
-    body = F.transform(
-        words(F.col(text_col)),
-        lambda w, i: F.struct(F.lit(None).cast("string").alias("h"), i.alias("pos"), w.alias("tok")),
-    )
-    toks = texts.select(key, F.inline(F.concat(head, body)))
-    toks = toks.withColumn("low", F.lower("tok")).withColumn("caps", _shouted(F.col("tok")))
-    lex = broadcast_if_small(
-        lexicon.select(F.col("token").alias("low"), F.col("valence").cast("double").alias("v"))
-    )
-    toks = toks.join(lex, "low", "left")
-    per_text = Window.partitionBy(key)
-    ordered = per_text.orderBy("pos")
-    toks = toks.withColumn("all_caps", F.min(F.col("caps").cast("int")).over(per_text) == 1)
-    toks = toks.withColumn("but_at", F.min(F.when(F.col("low") == "but", F.col("pos"))).over(per_text))
+    rows = staged.select(key, "all_caps", "but_at", F.inline(F.concat(head, body)))
+    rows = rows.join(_lookup(lexicon, "low", "v"), "low", "left")
+    for b in (1, 2, 3):
+        rows = rows.join(_lookup(lexicon, f"p{b}", f"k{b}"), f"p{b}", "left")
     v = F.col("v")
     sign = F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    caps_boost = F.when(F.col("caps") & ~F.col("all_caps"), sign * C_INCR).otherwise(0.0)
-    total = v + caps_boost
+    total = v + F.when(F.col("caps") & ~F.col("all_caps"), sign * C_INCR).otherwise(0.0)
     negate = F.lit(1.0)
-    for i, scale in enumerate(DISTANCE_SCALE, start=1):
-        prev = F.lag("low", i).over(ordered)
-        prev_caps = F.lag("caps", i).over(ordered)
-        prev_known = F.lag("v", i).over(ordered).isNotNull()
-        b = (
+    for b, scale in zip((1, 2, 3), DISTANCE_SCALE):
+        prev, prev_caps = F.col(f"p{b}"), F.col(f"c{b}")
+        boost = (
             F.when(_in(prev, BOOST_UP), F.lit(B_INCR))
             .when(_in(prev, BOOST_DOWN), F.lit(B_DECR))
             .otherwise(F.lit(0.0))
         )
-        shout = F.when(prev_caps & ~F.col("all_caps"), C_INCR * F.signum(b)).otherwise(0.0)
-        b = F.when(b != 0, b + shout).otherwise(b)
-        total = total + F.when(prev.isNotNull() & ~prev_known, sign * b * scale).otherwise(0.0)
+        shout = F.when(prev_caps & ~F.col("all_caps"), C_INCR * F.signum(boost)).otherwise(0.0)
+        boost = F.when(boost != 0, boost + shout).otherwise(boost)
+        total = total + F.when(prev.isNotNull() & F.col(f"k{b}").isNull(), sign * boost * scale).otherwise(0.0)
         negated = _in(prev, NEGATIONS) | prev.endswith("n't")
         negate = negate * F.when(negated, F.lit(N_SCALAR)).otherwise(1.0)
     weighted = total * negate
     but = F.col("but_at")
     weighted = (
-        F.when(but.isNull(), weighted)
+        F.when(but < 0, weighted)
         .when(F.col("pos") < but, weighted * BUT_BEFORE)
         .when(F.col("pos") > but, weighted * BUT_AFTER)
         .otherwise(weighted)
     )
-    scored = toks.withColumn("w", F.when(v.isNotNull(), weighted))
+    scored = rows.withColumn("w", F.when(v.isNotNull(), weighted))
     sums = scored.groupBy(key).agg(
         F.first("h", ignorenulls=True).alias(text_col),
         F.coalesce(F.sum("w"), F.lit(0.0)).alias("s"),
     )
-    return sums.select(
-        text_col, "s", (F.rint(normalise(F.col("s")) * 10000) / 10000).alias("score")
-    )
+    return sums.select(text_col, "s", (F.rint(normalise(F.col("s")) * 10000) / 10000).alias("score"))
