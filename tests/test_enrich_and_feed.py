@@ -7,6 +7,7 @@ import json
 import math
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import reference as ref
@@ -201,3 +202,38 @@ def test_rule_based_scores(spark, sf0001):
     assert got["very good"] > got["good"]
     assert got["not good"] < 0
     assert all(-1 < v < 1 for v in got.values())
+
+
+def test_ticker_sentiment_trend_groups_the_enrichment(spark, base):
+    rows = enrich.enrich_messages(spark, base).toPandas()
+    rows["date"] = rows["event_time"].dt.date
+    want = {}
+    for (d, t), g in rows.groupby(["date", "ticker"]):
+        want[(d, t)] = (len(g), g[["partition", "offset"]].drop_duplicates().shape[0], g["sentiment_score"].mean())
+    got = {(x.date, x.ticker): (x.mentions, x.records, x.mean_score) for x in enrich.ticker_sentiment_trend(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:2] == want[k][:2] and math.isclose(got[k][2], want[k][2], abs_tol=1e-12)
+
+
+def test_listing_cap_report(spark, base):
+    listing = pd.read_parquet(f"{base}/listing.parquet")
+    caps = collections.Counter(c for c in listing["market_cap"] if not math.isnan(c))
+    # pandas reads a null cap as None only through the Arrow null mask.
+    nulls = pq.read_table(f"{base}/listing.parquet", columns=["market_cap"]).column(0).is_null().to_pylist()
+    want = {}
+    for sym, cap, is_null in zip(listing["symbol"], listing["market_cap"], nulls):
+        reasons = []
+        if is_null:
+            reasons.append("missing")
+        elif math.isnan(cap):
+            reasons.append("not_a_number")
+        else:
+            if cap == 0:
+                reasons.append("zero")
+            if caps[cap] > 1:
+                reasons.append("tied")
+        if reasons:
+            want[sym] = reasons
+    got = {x.symbol: x.reasons for x in watchlist.listing_cap_report(spark, base).collect()}
+    assert got == want

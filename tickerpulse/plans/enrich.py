@@ -163,3 +163,25 @@ def enrich_messages(spark: SparkSession, base: str) -> DataFrame:
         "backfill",
     )
     return read_enriched(spark, f"{root}/mentions")
+
+
+def daily_trend(mentions: DataFrame) -> DataFrame:
+    """Per UTC date and ticker: mention rows, records and mean score of enriched mentions."""
+    return mentions.groupBy(F.to_date("event_time").alias("date"), "ticker").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_distinct("partition", "offset").alias("records"),
+        F.avg("sentiment_score").alias("mean_score"),
+    )
+
+
+def ticker_sentiment_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Mood over time: per ticker and calendar day, mentions and mean lexicon score.
+
+    The stored table keys partitions by weekday, so it cannot give a per-date
+    series; this report enriches the topic (without writing it) and groups
+    the mention rows by UTC date.
+    """
+    configure(spark)
+    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    rows = enriched(checked_records(read_table(spark, base, "messages")), emoji, read_table(spark, base, "lexicon"))
+    return daily_trend(rows)

@@ -94,7 +94,7 @@ def sector_sentiment(current: DataFrame, listing: DataFrame) -> DataFrame:
     return joined.groupBy("year", "month", "sector").agg(
         F.sum("n").alias("mentions"),
         F.count(F.lit(1)).alias("tickers"),
-        (F.sum("score_sum") / F.sum("scored")).alias("mean_score"),
+        F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_score"),
     )
 
 

@@ -132,6 +132,30 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.inline(F.array(F.from_json("value", FRAME_FIELDS))), "value")
 
 
+def cap_report(listing: DataFrame) -> DataFrame:
+    """Listing rows whose cap makes the watchlist cut unstable, with the reasons.
+
+    Reasons: ``missing`` (null), ``not_a_number`` (NaN), ``zero`` and ``tied``
+    (another symbol has exactly the same cap). Ties are found with an
+    aggregation on the cap, so the listing is never gathered in one task.
+    """
+    cap = F.col("market_cap")
+    valid = listing.where(cap.isNotNull() & ~F.isnan(cap))
+    tied = valid.groupBy("market_cap").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
+    joined = listing.join(tied, "market_cap", "left")
+    reasons = F.filter(
+        F.array(
+            F.when(cap.isNull(), F.lit("missing")),
+            F.when(F.isnan(cap), F.lit("not_a_number")),
+            F.when(cap == 0, F.lit("zero")),
+            F.when(F.col("holders").isNotNull(), F.lit("tied")),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    out = joined.select("symbol", "market_cap", reasons.alias("reasons"))
+    return out.where(F.size("reasons") > 0)
+
+
 # -- jobs -----------------------------------------------------------------------
 
 
@@ -182,3 +206,9 @@ def publish_tracked_posts(spark: SparkSession, base: str) -> DataFrame:
     path = run_folder(spark, "published")
     publish_text(out, path)
     return read_published(spark, path)
+
+
+def listing_cap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Listing rows with a missing, NaN, zero or tied market cap."""
+    configure(spark)
+    return cap_report(read_table(spark, base, "listing"))
