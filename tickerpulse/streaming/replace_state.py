@@ -1,0 +1,56 @@
+"""Per-key state function of the statistics stream (plain pandas, no Spark imports).
+
+It is shipped to the Python workers by value, so they need only pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+DELTA_COLUMNS = ["ticker", "d_count", "d_scored", "d_sum"]
+
+
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and pd.isna(v))
+
+
+def _rank(wt, text, score) -> tuple:
+    """Sort key of a write: nulls lowest in every position."""
+    return tuple((0, 0) if _missing(v) else (1, v) for v in (wt, text, score))
+
+
+def _delta(ticker, sign: int, score) -> dict:
+    scored = not _missing(score)
+    return {
+        "ticker": ticker,
+        "d_count": sign,
+        "d_scored": sign if scored else 0,
+        "d_sum": sign * float(score) if scored else 0.0,
+    }
+
+
+def replace_rows(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per mention key: emit the contribution change when a newer write arrives.
+
+    ``state`` holds ``(write time in microseconds, text, score)`` of the row in
+    force. The best row of the batch replaces it only if it ranks higher; then
+    the old row's contribution is retracted and the new one added.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = None
+    for wt, text, score in zip(rows["wt"], rows["text"], rows["score"]):
+        cand = (int(wt), None if _missing(text) else text, None if _missing(score) else float(score))
+        if best is None or _rank(*cand) > _rank(*best):
+            best = cand
+    ticker = key[-1]
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if _rank(*best) <= _rank(*old):
+            return
+        out.append(_delta(ticker, -1, old[2]))
+    out.append(_delta(ticker, 1, best[2]))
+    state.update(best)
+    yield pd.DataFrame(out, columns=DELTA_COLUMNS)

@@ -12,65 +12,27 @@ a replayed batch recomputes the same version from the one before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerpulse.operators.latest import TICKER_KEY
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.mention_store import MENTION_SCHEMA
 from tickerpulse.sources.tables import table_stream_path
+from tickerpulse.streaming import replace_state
 from tickerpulse.streaming.runner import drain, foreach_batch
 
+# Workers unpickle the state function by value, so they need only pandas.
+cloudpickle.register_pickle_by_value(replace_state)
+
 STATE_SCHEMA = "wt bigint, text string, score double"
 DELTA_SCHEMA = "ticker string, d_count bigint, d_scored bigint, d_sum double"
 STATS_SCHEMA = "ticker string, count bigint, scored bigint, score_sum double, version bigint"
 
 
-def _rank(wt, text, score) -> tuple:
-    """Sort key of a write: nulls lowest in every position."""
-    def part(v):
-        return (0, 0) if v is None or (isinstance(v, float) and pd.isna(v)) else (1, v)
-
-    return (part(wt), part(text), part(score))
-
-
-def _delta(ticker, sign: int, score) -> dict:
-    scored = score is not None and not pd.isna(score)
-    return {
-        "ticker": ticker,
-        "d_count": sign,
-        "d_scored": sign if scored else 0,
-        "d_sum": sign * float(score) if scored else 0.0,
-    }
-
-
-def replace_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per mention key: emit the contribution change when a newer write arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = None
-    for wt, text, score in zip(rows["wt"], rows["text"], rows["score"]):
-        t = None if text is None or (isinstance(text, float) and pd.isna(text)) else text
-        s = None if pd.isna(score) else float(score)
-        cand = (int(wt), t, s)
-        if best is None or _rank(*cand) > _rank(*best):
-            best = cand
-    ticker = key[-1]
-    out = []
-    if state.exists:
-        old = state.get
-        if _rank(*best) <= _rank(*old):
-            return
-        out.append(_delta(ticker, -1, old[2]))
-    out.append(_delta(ticker, 1, best[2]))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["ticker", "d_count", "d_scored", "d_sum"])
-
-
 def deltas(mentions: DataFrame) -> DataFrame:
     rows = mentions.select(
         *TICKER_KEY,
@@ -79,7 +41,7 @@ def deltas(mentions: DataFrame) -> DataFrame:
         F.col("sentiment_score").cast("double").alias("score"),
     )
     return rows.groupBy(*TICKER_KEY).applyInPandasWithState(
-        replace_rows, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        replace_state.replace_rows, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
