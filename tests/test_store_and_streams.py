@@ -13,8 +13,7 @@ import os
 import uuid
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ def split_files(source: str, folder: str, parts: int, order: str) -> list[str]:
     """Write the Parquet table ``source`` sorted by ``order`` as ``parts`` files."""
     os.makedirs(folder, exist_ok=True)
     table = pq.read_table(source)
-    table = table.take(pa.compute.sort_indices(table, sort_keys=[(order, "ascending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[(order, "ascending")]))
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):

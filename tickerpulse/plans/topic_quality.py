@@ -8,7 +8,6 @@ records is still counted by many tasks.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.emoji import EmojiNames
-from tickerpulse.functions.text import hashtags, is_retweet
-from tickerpulse.operators.posts import decoded_records, post_tickers, posts, valid_posts_filter
+from tickerpulse.functions.text import cashtags, hashtags, is_retweet
 from tickerpulse.operators.once import with_columns_once
-from tickerpulse.functions.text import cashtags
+from tickerpulse.operators.posts import decoded_records, post_tickers, posts, valid_posts_filter
 from tickerpulse.operators.ranking import by_count_then_ticker, rank_within
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table

@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions.text import cashtags
+from tickerpulse.functions.timeparts import event_time
 from tickerpulse.operators.latest import latest_per_key
+from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import valid_posts_filter
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import table_stream_path
-from tickerpulse.sources.topic import read_topic_stream
+from tickerpulse.sources.topic import decode, read_topic_stream
 from tickerpulse.streaming.runner import drain, foreach_batch
-from tickerpulse.functions.timeparts import event_time
-from tickerpulse.operators.once import with_columns_once
-from tickerpulse.sources.topic import decode
 
 LATENESS = "7 days"
 WINDOW = "1 hour"
@@ -72,8 +71,8 @@ def start(records: DataFrame, path: str, checkpoint: str, processing_time: str |
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """The latest emitted count of every (ticker, window)."""
     log = spark.read.parquet(path)
-    latest = latest_per_key(log.select("ticker", "window_start", "batch_id", "window_end", "posts"),
-                            ["ticker", "window_start"], ["batch_id"])
+    rows = log.select("ticker", "window_start", "batch_id", "window_end", "posts")
+    latest = latest_per_key(rows, ["ticker", "window_start"], ["batch_id"])
     return latest.select("ticker", "window_start", "window_end", "posts")
 
 
