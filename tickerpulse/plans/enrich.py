@@ -142,11 +142,24 @@ def enrich_table(
     store_path: str,
     quarantine_path: str,
     batch_id: str | int,
+    keep_checked: bool = False,
 ) -> None:
-    """Enrich ``messages`` and write mentions and rejects as batch ``batch_id``."""
+    """Enrich ``messages`` and write mentions and rejects as batch ``batch_id``.
+
+    Rejects and mentions are two writes over the same decoded records. With
+    ``keep_checked`` (for micro-batches, whose size is bounded) the decoded
+    records are kept between the two writes; a whole-table run reads and
+    decodes twice instead of holding the table.
+    """
     checked = checked_records(messages)
-    write_quarantine(rejected(checked), quarantine_path, batch_id)
-    write_enriched(enriched(checked, emoji, lexicon), store_path, batch_id)
+    if keep_checked:
+        checked = checked.persist()
+    try:
+        write_quarantine(rejected(checked), quarantine_path, batch_id)
+        write_enriched(enriched(checked, emoji, lexicon), store_path, batch_id)
+    finally:
+        if keep_checked:
+            checked.unpersist()
 
 
 def enrich_messages(spark: SparkSession, base: str) -> DataFrame:

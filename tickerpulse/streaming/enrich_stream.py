@@ -41,11 +41,7 @@ def start(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            enrich_table(batch, emoji, lexicon, store_path, quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        enrich_table(batch, emoji, lexicon, store_path, quarantine_path, batch_id, keep_checked=True)
 
     return foreach_batch(distinct, write, checkpoint, processing_time=processing_time)
 

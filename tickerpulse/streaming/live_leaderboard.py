@@ -61,23 +61,25 @@ def boards(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _log(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(log_path)
+
+
 def refresh(spark: SparkSession, batch: DataFrame, batch_id: int, emoji, lexicon, log_path: str, board_path: str) -> None:
-    batch.persist()
-    try:
-        rows = unique_mentions(batch, emoji, lexicon).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *PARTS, "batch_id"
-        ).parquet(log_path)
-        touched = [tuple(r) for r in rows.select(*PARTS).distinct().collect()]
-    finally:
-        batch.unpersist()
+    rows = unique_mentions(batch, emoji, lexicon).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *PARTS, "batch_id"
+    ).parquet(log_path)
+    # The partitions this batch touched, from the folders it just wrote.
+    written = _log(spark, log_path).where(F.col("batch_id") == batch_id)
+    touched = [tuple(r) for r in written.select(*PARTS).distinct().collect()]
     if not touched:
         return
     scope = reduce(
         lambda a, b: a | b,
         [(F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in touched],
     )
-    log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(log_path).where(scope)
+    log = _log(spark, log_path).where(scope)
     (
         boards(log)
         .repartition(*PARTS)
