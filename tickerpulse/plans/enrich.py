@@ -179,12 +179,19 @@ def enrich_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_trend(mentions: DataFrame) -> DataFrame:
-    """Per UTC date and ticker: mention rows, records and mean score of enriched mentions."""
-    return mentions.groupBy(F.to_date("event_time").alias("date"), "ticker").agg(
-        F.count(F.lit(1)).alias("mentions"),
-        F.count_distinct("partition", "offset").alias("records"),
-        F.avg("sentiment_score").alias("mean_score"),
+    """Per UTC date and ticker: mention rows, records and mean score of enriched mentions.
+
+    Rows are first summed per record (all of a record's rows share its date
+    and score), then per date and ticker, so a hot ticker's day is combined
+    map-side rather than gathered in one task.
+    """
+    per_record = mentions.groupBy(
+        F.to_date("event_time").alias("date"), "ticker", "partition", "offset"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").alias("s"))
+    agg = per_record.groupBy("date", "ticker").agg(
+        F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("records"), F.sum("s").alias("s")
     )
+    return agg.select("date", "ticker", "mentions", "records", (F.col("s") / F.col("mentions")).alias("mean_score"))
 
 
 def ticker_sentiment_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Clusters of tickers connected through posts that name them together.
 
-Connected components of the co-mention graph by label propagation: every
+Connected components of the co-mention graph by label propagation. A post
+naming ``k`` tickers links them as a star around its smallest ticker, which
+connects them exactly as all ``k * (k - 1) / 2`` pairs would. Every
 ticker starts with its own name as label; each round a ticker takes the
 smallest label among itself and its neighbours, and then the label of its
 label (pointer jumping), which shortens long chains quickly. Rounds repeat
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.posts import posts
-from tickerpulse.plans.topic_reports import pairs
 from tickerpulse.session import checkpoint_root, configure
 from tickerpulse.sources.tables import read_table
 
@@ -61,10 +62,25 @@ def components(edges: DataFrame, src: str = "ticker_a", dst: str = "ticker_b") -
     return labels.join(sizes, "label").select("node", "label", "size")
 
 
+def star_edges(post_rows: DataFrame) -> DataFrame:
+    """Edges linking each post's smallest ticker to each of its other tickers.
+
+    Components only depend on which tickers are connected, so a post with
+    ``k`` tickers contributes ``k - 1`` edges (a star) instead of all
+    ``k * (k - 1) / 2`` pairs; repeated edges are combined map-side.
+    """
+    t = F.array_sort(F.array_distinct(F.col("tickers")))
+    multi = post_rows.select(t.alias("t")).where(F.size("t") >= 2)
+    edges = multi.select(
+        F.element_at("t", 1).alias("ticker_a"), F.explode(F.slice("t", 2, 1 << 30)).alias("ticker_b")
+    )
+    return edges.distinct()
+
+
 def co_mention_components(spark: SparkSession, base: str) -> DataFrame:
     """Ticker clusters of the co-mention graph with their smallest ticker and size."""
     configure(spark)
-    edges = pairs(posts(read_table(spark, base, "messages")))
+    edges = star_edges(posts(read_table(spark, base, "messages")))
     comps = components(edges)
     return comps.select(
         F.col("node").alias("ticker"), F.col("label").alias("component"), "size"

@@ -124,14 +124,16 @@ def encoded(messages: DataFrame) -> DataFrame:
 def distinct_values(messages: DataFrame) -> DataFrame:
     """One row per distinct message value with its earliest record and copy count.
 
-    A single shuffle on the value: the distinct ``(partition, offset)`` count
-    is planned as a map-side distinct on ``(value, partition, offset)``
-    followed by a count per value on the same partitioning.
+    Two aggregations: replays of a record collapse on ``(value, partition,
+    offset)`` first, then the records of a value are counted per value, each
+    combined map-side -- so even a value sent a great many times reaches the
+    last step as one partial row per task.
     """
     recs = messages.where(F.col("value").isNotNull())
-    agg = recs.groupBy("value").agg(
+    per_record = recs.groupBy("value", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    agg = per_record.groupBy("value").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
-        F.count_distinct("partition", "offset").alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
     )
     return agg.select(
         F.col("first.partition").alias("partition"),
