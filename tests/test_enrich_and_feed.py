@@ -237,3 +237,31 @@ def test_listing_cap_report(spark, base):
             want[sym] = reasons
     got = {x.symbol: x.reasons for x in watchlist.listing_cap_report(spark, base).collect()}
     assert got == want
+
+
+def test_listing_csv_reader_and_cap_report(spark, scratch_dir):
+    # A listing made up for the test, as an exchange ships it: quoted, headed,
+    # with 'NA' as a symbol, suffixed symbols, an empty cap and a 'NaN' cap.
+    import os
+    import uuid
+
+    from tickerpulse.sources.listing import load_listing
+
+    folder = os.path.join(scratch_dir, f"listing-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    lines = [
+        '"Symbol","Name","Last Sale","Net Change","% Change","Market Cap","Country","IPO Year","Volume","Sector","Industry"',
+        '"NA","Nano Corp","$1,234.56","-1.5","-1.234%","1000000.0","United States","2001","500","Finance","Banks"',
+        '"ABC.W","Abc Warrants","$0.50","0.01","","","","","10","",""',
+        '"XYZ","Xyz Inc","$12.00","0.0","0.000%","NaN","Canada","","0","Energy",""',
+    ]
+    with open(os.path.join(folder, "listing.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r.symbol: r for r in load_listing(spark, folder, folder + "-report").collect()}
+    assert set(got) == {"NA", "ABC.W", "XYZ"}
+    na = got["NA"]
+    assert (na.last_sale, na.pct_change, na.market_cap, na.ipo_year, na.volume) == (1234.56, -1.234, 1000000.0, 2001, 500)
+    assert got["ABC.W"].market_cap is None and got["ABC.W"].pct_change is None and got["ABC.W"].country is None
+    assert got["XYZ"].market_cap is None and got["XYZ"].industry is None
+    report = {r.symbol: r.reason for r in spark.read.parquet(folder + "-report").collect()}
+    assert report == {"ABC.W": "missing", "XYZ": "not_a_number"}

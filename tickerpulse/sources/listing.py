@@ -101,3 +101,13 @@ def read_listing_report(spark: SparkSession, path: str) -> DataFrame:
     """The cap report of the listing CSV at ``path``."""
     raw = spark.read.schema(CSV_SCHEMA).option("header", True).option("nullValue", "").csv(path)
     return cap_problems(raw)
+
+
+def load_listing(spark: SparkSession, csv_path: str, report_path: str) -> DataFrame:
+    """Read the listing CSV and write the report of rows with a missing or non-numeric cap.
+
+    The report (``symbol, market_cap, reason``) goes to ``report_path`` as
+    Parquet; the typed listing is returned.
+    """
+    read_listing_report(spark, csv_path).write.mode("errorifexists").parquet(report_path)
+    return read_listing_csv(spark, csv_path)
