@@ -22,7 +22,7 @@ from tickerpulse.functions.text import (
 from tickerpulse.functions.timeparts import time_part_columns
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import decoded_records, records
-from tickerpulse.session import configure
+from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table
 
 KEY = ["partition", "offset"]
@@ -216,8 +216,14 @@ def malformed_cashtags_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Posts serialised as keyless UTF-8 JSON message values."""
-    return encoded(_messages(spark, base))
+    """Posts serialised as keyless UTF-8 JSON message values, published one per line.
+
+    The values are written to a new text folder under the shared checkpoint
+    folder (the stand-in for the topic); the encoded rows are returned.
+    """
+    out = encoded(_messages(spark, base))
+    write_messages(out, run_folder(spark, "encoded"))
+    return out
 
 
 def dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
