@@ -265,3 +265,29 @@ def test_listing_csv_reader_and_cap_report(spark, scratch_dir):
     assert got["XYZ"].market_cap is None and got["XYZ"].industry is None
     report = {r.symbol: r.reason for r in spark.read.parquet(folder + "-report").collect()}
     assert report == {"ABC.W": "missing", "XYZ": "not_a_number"}
+
+
+def test_sentiment_quantiles_within_rank_bounds(spark, base):
+    from tickerpulse.plans import sketches
+
+    current = {}
+    m = pd.read_parquet(f"{base}/mentions.parquet")
+    m["write_time"] = m["write_time"].astype("int64")
+    key = ["year", "month", "day", "hour", "minute", "second", "cleaned_tweet", "ticker"]
+    m = m.sort_values(["write_time", "text", "sentiment_score"], na_position="first", kind="mergesort")
+    m = m.drop_duplicates(key, keep="last")
+    for t, g in m[m["ticker"].notna() & m["sentiment_score"].notna()].groupby("ticker"):
+        current[t] = sorted(float(x) for x in g["sentiment_score"])
+    got = {x.ticker: x for x in sketches.approx_sentiment_quantiles(spark, base).collect()}
+    assert got.keys() == current.keys()
+    for t, s in current.items():
+        n = len(s)
+        assert got[t].n == n
+        for q, v in ((0.5, got[t].p50), (0.9, got[t].p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(s) if x == v]
+            assert ranks, (t, q, v)
+            if n <= 100:
+                assert s[target - 1] == v
+            else:
+                assert min(abs(r - target) for r in ranks) <= 0.01 * n

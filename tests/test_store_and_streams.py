@@ -179,10 +179,13 @@ def test_stream_hourly_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
     root = fresh(scratch_dir, "stream_hourly")
     _run_in_two_legs(spark, folder, lambda s: hourly_stream.start(s, f"{root}/w", f"{root}/ck"))
-    got = hourly_stream.read_windows(spark, f"{root}/w").select("ticker", F.col("window_start").alias("hour_start"), "posts")
+    windows = hourly_stream.read_windows(spark, f"{root}/w", f"{root}/ck")
+    got = windows.select("ticker", F.col("window_start").alias("hour_start"), "posts")
     want = topic_reports.hourly_mention_volume(spark, sf001)
     assert_same_rows(got.toPandas(), want.toPandas(), ["ticker", "hour_start", "posts"])
-    ends = hourly_stream.read_windows(spark, f"{root}/w").where(
+    closed = spark.read.parquet(f"{root}/w")
+    assert 0 < closed.count() < windows.count()
+    ends = windows.where(
         F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     )
     assert ends.count() == 0

@@ -6,10 +6,11 @@ post counts once per distinct ticker in a one-hour tumbling window. Records
 more than the allowed lateness (seven days) behind the largest event time
 seen are dropped by the watermark, and window state is evicted after it.
 
-The aggregation runs in update mode: every micro-batch emits the current
-count of each window it touched, and the sink appends those rows under the
-micro-batch id. A window's count is its latest emitted row, which is final
-once the watermark passes the window's end.
+The aggregation runs in append mode: a window is written once, when the
+watermark passes its end, through Spark's exactly-once file sink. Windows
+still open when the input ends are read from the query's own state store
+(Spark's state data source), so the full result is the appended windows plus
+the open ones -- no window is in both.
 """
 
 from __future__ import annotations
@@ -20,13 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions.text import cashtags
 from tickerpulse.functions.timeparts import event_time
-from tickerpulse.operators.latest import latest_per_key
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import valid_posts_filter
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import table_stream_path
 from tickerpulse.sources.topic import decode, read_topic_stream
-from tickerpulse.streaming.runner import drain, foreach_batch
+from tickerpulse.streaming.runner import drain, with_trigger
 
 LATENESS = "7 days"
 WINDOW = "1 hour"
@@ -55,25 +55,39 @@ def hourly_counts(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
+WINDOW_SCHEMA = "ticker string, window_start timestamp, window_end timestamp, posts bigint"
+
+
 def start(records: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+    """Append every closed window to the Parquet folder ``path``."""
+    writer = (
+        hourly_counts(records)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, processing_time).start(path)
 
-    return foreach_batch(hourly_counts(records), write, checkpoint, "update", processing_time)
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows the watermark has not passed yet, from the aggregation's state."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r.operatorId for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    if not ops:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    return state.select(
+        F.col("key.ticker").alias("ticker"),
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("posts"),
+    )
 
 
-def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The latest emitted count of every (ticker, window)."""
-    log = spark.read.parquet(path)
-    rows = log.select("ticker", "window_start", "batch_id", "window_end", "posts")
-    latest = latest_per_key(rows, ["ticker", "window_start"], ["batch_id"])
-    return latest.select("ticker", "window_start", "window_end", "posts")
+def read_windows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Every window's count: the appended (closed) windows plus the open ones."""
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(path)
+    return closed.unionByName(open_windows(spark, checkpoint))
 
 
 def stream_hourly_mentions(spark: SparkSession, base: str) -> DataFrame:
@@ -82,4 +96,4 @@ def stream_hourly_mentions(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "stream_hourly")
     records = read_topic_stream(spark, table_stream_path(base, "messages"))
     drain(start(records, f"{root}/windows", f"{root}/checkpoint"))
-    return read_windows(spark, f"{root}/windows")
+    return read_windows(spark, f"{root}/windows", f"{root}/checkpoint")
