@@ -21,16 +21,6 @@ def _rank(wt, text, score) -> tuple:
     return tuple((0, 0) if _missing(v) else (1, v) for v in (wt, text, score))
 
 
-def _delta(ticker, sign: int, score) -> dict:
-    scored = not _missing(score)
-    return {
-        "ticker": ticker,
-        "d_count": sign,
-        "d_scored": sign if scored else 0,
-        "d_sum": sign * float(score) if scored else 0.0,
-    }
-
-
 def replace_rows(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per mention key: emit the contribution change when a newer write arrives.
 
@@ -38,19 +28,29 @@ def replace_rows(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     force. The best row of the batch replaces it only if it ranks higher; then
     the old row's contribution is retracted and the new one added.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
     best = None
-    for wt, text, score in zip(rows["wt"], rows["text"], rows["score"]):
-        cand = (int(wt), None if _missing(text) else text, None if _missing(score) else float(score))
-        if best is None or _rank(*cand) > _rank(*best):
-            best = cand
-    ticker = key[-1]
-    out = []
+    for chunk in batches:
+        for wt, text, score in zip(chunk["wt"].tolist(), chunk["text"].tolist(), chunk["score"].tolist()):
+            cand = (int(wt), None if _missing(text) else text, None if _missing(score) else float(score))
+            if best is None or _rank(*cand) > _rank(*best):
+                best = cand
+    if best is None:
+        return
+    signs, scores = [1], [best[2]]
     if state.exists:
         old = tuple(state.get)
         if _rank(*best) <= _rank(*old):
             return
-        out.append(_delta(ticker, -1, old[2]))
-    out.append(_delta(ticker, 1, best[2]))
+        signs.insert(0, -1)
+        scores.insert(0, old[2])
     state.update(best)
-    yield pd.DataFrame(out, columns=DELTA_COLUMNS)
+    scored = [not _missing(x) for x in scores]
+    yield pd.DataFrame(
+        {
+            "ticker": [key[-1]] * len(signs),
+            "d_count": signs,
+            "d_scored": [g if ok else 0 for g, ok in zip(signs, scored)],
+            "d_sum": [g * float(x) if ok else 0.0 for g, x, ok in zip(signs, scores, scored)],
+        },
+        columns=DELTA_COLUMNS,
+    )
