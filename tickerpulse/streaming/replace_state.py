@@ -1,6 +1,11 @@
-"""Per-key state function of the statistics stream (plain pandas, no Spark imports).
+"""Stateful processor of the statistics stream (pandas only, shipped to workers by value).
 
-It is shipped to the Python workers by value, so they need only pandas.
+Mention keys are grouped into hash buckets; one call handles all keys of a
+bucket that appear in a micro-batch, and a map state inside the bucket keeps,
+per mention key, the row currently in force as ``(write time in microseconds,
+text, score)``. A newer row (later write, then greater text, then greater
+score; nulls lowest) replaces it: the old row's contribution is retracted and
+the new one added, as signed deltas per ticker.
 """
 
 from __future__ import annotations
@@ -8,12 +13,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+KEY_COLUMNS = ["year", "month", "day", "hour", "minute", "second", "cleaned_tweet", "ticker"]
+KEY_SCHEMA = (
+    "year int, month int, day int, hour int, minute int, second int, cleaned_tweet string, ticker string"
+)
+ROW_SCHEMA = "wt bigint, text string, score double"
 DELTA_COLUMNS = ["ticker", "d_count", "d_scored", "d_sum"]
 
 
 def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v))
+    return v is None or (isinstance(v, float) and v != v)
+
+
+def _clean(v):
+    return None if _missing(v) else v
 
 
 def _rank(wt, text, score) -> tuple:
@@ -21,36 +36,53 @@ def _rank(wt, text, score) -> tuple:
     return tuple((0, 0) if _missing(v) else (1, v) for v in (wt, text, score))
 
 
-def replace_rows(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per mention key: emit the contribution change when a newer write arrives.
-
-    ``state`` holds ``(write time in microseconds, text, score)`` of the row in
-    force. The best row of the batch replaces it only if it ranks higher; then
-    the old row's contribution is retracted and the new one added.
-    """
-    best = None
-    for chunk in batches:
-        for wt, text, score in zip(chunk["wt"].tolist(), chunk["text"].tolist(), chunk["score"].tolist()):
-            cand = (int(wt), None if _missing(text) else text, None if _missing(score) else float(score))
-            if best is None or _rank(*cand) > _rank(*best):
-                best = cand
-    if best is None:
-        return
-    signs, scores = [1], [best[2]]
-    if state.exists:
-        old = tuple(state.get)
-        if _rank(*best) <= _rank(*old):
-            return
-        signs.insert(0, -1)
-        scores.insert(0, old[2])
-    state.update(best)
-    scored = [not _missing(x) for x in scores]
-    yield pd.DataFrame(
-        {
-            "ticker": [key[-1]] * len(signs),
-            "d_count": signs,
-            "d_scored": [g if ok else 0 for g, ok in zip(signs, scored)],
-            "d_sum": [g * float(x) if ok else 0.0 for g, x, ok in zip(signs, scores, scored)],
-        },
-        columns=DELTA_COLUMNS,
-    )
+def best_rows(chunks: Iterator[pd.DataFrame]) -> dict[tuple, tuple]:
+    """The best ``(wt, text, score)`` of every mention key in the input chunks."""
+    best: dict[tuple, tuple] = {}
+    for chunk in chunks:
+        cols = [chunk[c].tolist() for c in KEY_COLUMNS] + [
+            chunk["wt"].tolist(),
+            chunk["text"].tolist(),
+            chunk["score"].tolist(),
+        ]
+        for r in zip(*cols):
+            key = tuple(_clean(x) for x in r[:8])
+            score = _clean(r[10])
+            cand = (int(r[8]), _clean(r[9]), None if score is None else float(score))
+            held = best.get(key)
+            if held is None or _rank(*cand) > _rank(*held):
+                best[key] = cand
+    return best
+
+
+class ReplaceRows(StatefulProcessor):
+    """Per bucket: keep the row in force per mention key, emit contribution deltas."""
+
+    def init(self, handle) -> None:
+        self.rows = handle.getMapState("rows", KEY_SCHEMA, ROW_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        tickers, counts, scored, sums = [], [], [], []
+
+        def emit(ticker, sign, score):
+            tickers.append(ticker)
+            counts.append(sign)
+            scored.append(0 if score is None else sign)
+            sums.append(0.0 if score is None else sign * score)
+
+        for mention, new in best_rows(rows).items():
+            old = self.rows.getValue(mention)
+            if old is not None:
+                old = tuple(old)
+                if _rank(*new) <= _rank(*old):
+                    continue
+                emit(mention[-1], -1, _clean(old[2]))
+            self.rows.updateValue(mention, new)
+            emit(mention[-1], 1, new[2])
+        yield pd.DataFrame(
+            {"ticker": tickers, "d_count": counts, "d_scored": scored, "d_sum": sums},
+            columns=DELTA_COLUMNS,
+        )
+
+    def close(self) -> None:
+        pass

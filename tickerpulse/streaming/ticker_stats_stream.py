@@ -1,13 +1,16 @@
 """Per-ticker mention count and mean sentiment, maintained from the table's writes.
 
 The mention table is an append log where a later write of a key replaces the
-earlier row. The stream keeps, per mention key, the row currently in force
-(``applyInPandasWithState``). When a micro-batch brings a row that beats it
-(later ``write_time``, then greater text, then greater score; nulls lowest)
-the key emits a retraction of the old row's contribution and an insertion of
-the new one. Each micro-batch sums those deltas per ticker and adds them to
-the previous version of the statistics table, written as version ``batch_id``;
-a replayed batch recomputes the same version from the one before it.
+earlier row. The stream keeps, per mention key, the row currently in force, in
+a map state (``transformWithStateInPandas`` on the RocksDB state store). Keys
+are grouped into hash buckets so that one Python call serves every key of a
+bucket in a micro-batch, while the state itself stays one entry per mention
+key. When a write beats the row in force (later ``write_time``, then greater
+text, then greater score; nulls lowest) the processor emits a retraction of
+the old row's contribution and an insertion of the new one. Each micro-batch
+sums those deltas per ticker and adds them to the previous version of the
+statistics table, written as version ``batch_id``; a replayed batch
+recomputes the same version from the one before it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerpulse.operators.latest import TICKER_KEY
 from tickerpulse.session import configure, run_folder
@@ -25,23 +27,24 @@ from tickerpulse.sources.tables import table_stream_path
 from tickerpulse.streaming import replace_state
 from tickerpulse.streaming.runner import drain, foreach_batch
 
-# Workers unpickle the state function by value, so they need only pandas.
+# Workers unpickle the processor by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(replace_state)
 
-STATE_SCHEMA = "wt bigint, text string, score double"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BUCKETS = 1024
 DELTA_SCHEMA = "ticker string, d_count bigint, d_scored bigint, d_sum double"
 STATS_SCHEMA = "ticker string, count bigint, scored bigint, score_sum double, version bigint"
 
 
-def deltas(mentions: DataFrame) -> DataFrame:
+def deltas(mentions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     rows = mentions.select(
         *TICKER_KEY,
         F.unix_micros("write_time").alias("wt"),
         "text",
         F.col("sentiment_score").cast("double").alias("score"),
-    )
-    return rows.groupBy(*TICKER_KEY).applyInPandasWithState(
-        replace_state.replace_rows, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ).withColumn("bucket", F.pmod(F.xxhash64(*TICKER_KEY), F.lit(buckets)))
+    return rows.groupBy("bucket").transformWithStateInPandas(
+        replace_state.ReplaceRows(), DELTA_SCHEMA, "Append", "None"
     )
 
 
@@ -76,7 +79,9 @@ def apply_deltas(spark: SparkSession, path: str, batch: DataFrame, batch_id: int
 
 
 def start(mentions: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start the statistics stream; its keyed state lives in the RocksDB state store."""
     spark = mentions.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_deltas(spark, path, batch, batch_id)
