@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference as ref
+from tests import plain as ref
 from tests.test_topic_jobs import _emoji, _records
 from tickerpulse.plans import enrich, feed_reports, leaderboard, sentiment, watchlist
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import plain as ref
 from tickerpulse.functions import text as T
 from tickerpulse.functions.emoji import EmojiNames
 from tickerpulse.functions.scores import round_half_even, sentiment_class

@@ -10,7 +10,7 @@ import math
 import pandas as pd
 import pytest
 
-from tests import reference as ref
+from tests import plain as ref
 from tickerpulse.plans import graph, sketches, topic_quality, topic_records, topic_reports, watchlist
 
 
