@@ -24,24 +24,29 @@ def with_tickers(frames: DataFrame) -> DataFrame:
 
 
 def activity(frames: DataFrame) -> DataFrame:
-    """Per author: posts, tagged posts, distinct tickers, first and last capture."""
-    f = with_tickers(frames)
-    per_author = f.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count(F.when(F.size("tickers") > 0, 1)).alias("tagged"),
+    """Per author: posts, tagged posts, distinct tickers, first and last capture.
+
+    One pass: each post becomes one row per distinct ticker (one row with a
+    null ticker when it has none), its first row marking the post. A first
+    aggregation on ``(author, ticker)`` spreads a loud author over many tasks;
+    the second sums per author.
+    """
+    rows = with_tickers(frames).select(
+        "user_id", "received_at", F.posexplode_outer("tickers").alias("pos", "ticker")
+    )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_pair = rows.groupBy("user_id", "ticker").agg(
+        F.count(F.when(first, 1)).alias("posts"),
         F.min("received_at").alias("first_post"),
         F.max("received_at").alias("last_post"),
     )
-    pairs = f.select("user_id", F.explode("tickers").alias("ticker")).distinct()
-    reach = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("tickers"))
-    out = per_author.join(reach, "user_id", "left")
-    return out.select(
-        "user_id",
-        "posts",
-        "tagged",
-        F.coalesce("tickers", F.lit(0)).alias("tickers"),
-        "first_post",
-        "last_post",
+    tagged = F.when(F.col("ticker").isNotNull(), F.col("posts")).otherwise(0)
+    return per_pair.groupBy("user_id").agg(
+        F.sum("posts").alias("posts"),
+        F.sum(tagged).alias("tagged"),
+        F.count("ticker").alias("tickers"),
+        F.min("first_post").alias("first_post"),
+        F.max("last_post").alias("last_post"),
     )
 
 

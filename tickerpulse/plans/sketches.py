@@ -30,14 +30,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def tickers_per_day(tagged: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per date of ``tagged`` (``date, tickers``): exact posts, estimated distinct tickers."""
-    counts = tagged.groupBy("date").agg(F.count(F.lit(1)).alias("posts"))
-    sketch = (
-        tagged.select("date", F.explode(F.array_distinct("tickers")).alias("ticker"))
-        .groupBy("date")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ticker", lg_k)).alias("tickers"))
+    """Per date of ``tagged`` (``date, tickers``, at least one ticker per row):
+    exact posts and estimated distinct tickers, in one aggregation.
+
+    Each post becomes one row per distinct ticker; its first row also counts
+    the post, so posts and the sketch come from the same pass.
+    """
+    rows = tagged.select("date", F.posexplode(F.array_distinct("tickers")).alias("pos", "ticker"))
+    return rows.groupBy("date").agg(
+        F.count(F.when(F.col("pos") == 0, 1)).alias("posts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ticker", lg_k)).alias("tickers"),
     )
-    return counts.join(sketch, "date")
 
 
 def heavy_hitters(post_rows: DataFrame, k: int = TOP_K, tracked: int = TOP_K_TRACKED) -> DataFrame:

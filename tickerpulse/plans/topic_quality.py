@@ -98,7 +98,10 @@ def lag_profile(messages: DataFrame, quantiles=(0.5, 0.99), after: float = LATE_
     rows = lagged(messages).dropDuplicates(["partition", "offset"]).select(
         F.to_date("broker_time").alias("date"), "lag"
     )
-    stats = rows.groupBy("date").agg(
+    # Positions come from a sorted copy kept in the checkpoint folder; the day
+    # statistics read that copy too, so the topic is decoded once.
+    numbered = positions(rows, ["date"], [F.col("lag").asc()], "pos")
+    stats = numbered.groupBy("date").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("lag").alias("max_lag"),
         F.count(F.when(F.col("lag") > after, 1)).alias("late"),
@@ -111,7 +114,6 @@ def lag_profile(messages: DataFrame, quantiles=(0.5, 0.99), after: float = LATE_
             for i, q in enumerate(quantiles)
         ],
     )
-    numbered = positions(rows, ["date"], [F.col("lag").asc()], "pos")
     picks = []
     for i, _ in enumerate(quantiles):
         targets = broadcast_if_small(wanted.select("date", F.col(f"r{i}").alias("pos")))

@@ -106,13 +106,19 @@ def rank_moves(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def day_shares(post_rows: DataFrame) -> DataFrame:
-    daily = ticker_days(post_rows)
-    tagged = (
-        post_rows.where(F.size("tickers") > 0)
-        .groupBy(_date().alias("date"))
-        .agg(F.count(F.lit(1)).alias("day_posts"))
+    """Each ticker's share of the day's posts with a cashtag, in one pass.
+
+    A post's first distinct ticker also marks the post, so summing the marks
+    of a day's tickers (a window over that day's aggregated rows) gives the
+    day's tagged posts without a second read of the posts.
+    """
+    rows = post_rows.select(
+        _date().alias("date"), F.posexplode(F.array_distinct("tickers")).alias("pos", "ticker")
+    )
+    daily = rows.groupBy("date", "ticker").agg(
+        F.count(F.lit(1)).alias("posts"), F.count(F.when(F.col("pos") == 0, 1)).alias("marks")
     )
-    out = daily.join(tagged, "date")
+    out = daily.withColumn("day_posts", F.sum("marks").over(Window.partitionBy("date")))
     return out.select(
         "date", "ticker", "posts", "day_posts", (F.col("posts") / F.col("day_posts")).alias("share")
     )
