@@ -28,11 +28,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs that need scratch space (stream checkpoints, written tables that cut
     lineage) put it under this folder, which a cluster shares between all
-    executors. It is never guessed: a session without the setting is an error.
+    executors. It is never guessed: a session without either is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
