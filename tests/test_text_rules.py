@@ -81,6 +81,14 @@ def test_strip_markup_rules(spark):
     assert apply(spark, T.strip_markup, list(cases)) == list(cases.values())
 
 
+def test_markup_classes_can_be_switched_off(spark):
+    text = ["RT @desk buy #stocks https://example.com/p"]
+    assert apply(spark, lambda c: T.strip_markup(c, hashtags=False), text) == ["buy #stocks"]
+    assert apply(spark, lambda c: T.strip_markup(c, links=False, reserved=False), text) == [
+        "RT buy https://example.com/p"
+    ]
+
+
 def test_emoji_naming_rules(spark):
     names = EmojiNames(list(EMOJI.items()))
     cases = [

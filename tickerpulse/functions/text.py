@@ -69,23 +69,35 @@ def malformed_cashtags(text: Column) -> Column:
     )
 
 
-def remove_markup(text: Column) -> Column:
+def remove_markup(
+    text: Column,
+    links: bool = True,
+    handles: bool = True,
+    hashtags: bool = True,
+    reserved: bool = True,
+) -> Column:
     """Remove links, then @handles and #hashtags, then whole RT / FAV tokens.
 
-    Links go first, so handles or hashtags inside a link vanish with it.
-    Whitespace is left as it is.
+    Links go first, so handles or hashtags inside a link vanish with it. Each
+    class can be switched off. Whitespace is left as it is.
     """
-    out = F.regexp_replace(text, LINK, "")
-    out = F.regexp_replace(out, HANDLE_OR_HASHTAG, "")
-    return F.regexp_replace(out, RESERVED, "")
-
-
-def strip_markup(text: Column) -> Column:
+    out = text
+    if links:
+        out = F.regexp_replace(out, LINK, "")
+    marks = ("@" if handles else "") + ("#" if hashtags else "")
+    if marks:
+        out = F.regexp_replace(out, f"[{marks}]{TAG_BODY}", "")
+    if reserved:
+        out = F.regexp_replace(out, RESERVED, "")
+    return out
+
+
+def strip_markup(text: Column, **classes: bool) -> Column:
     """:func:`remove_markup`, then whitespace runs made single spaces and trimmed.
 
     ``'RT @desk buy #stocks https://example.com/p'`` gives ``'buy'``.
     """
-    return F.trim(F.regexp_replace(remove_markup(text), WHITESPACE_RUN, " "))
+    return F.trim(F.regexp_replace(remove_markup(text, **classes), WHITESPACE_RUN, " "))
 
 
 def strip_punctuation(text: Column) -> Column:

@@ -58,12 +58,18 @@ def to_mention_schema(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def partition_of(as_of: dt.date) -> dict[str, int]:
-    """The stored partition a calendar date maps to: its year, month and weekday."""
+def partition_of(as_of: dt.date | None = None) -> dict[str, int]:
+    """The stored partition a calendar date maps to: its year, month and weekday.
+
+    Without a date, today's UTC date is used (the live dashboard's scope).
+    """
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).date()
     return {"year": as_of.year, "month": as_of.month, "day": as_of.isoweekday()}
 
 
-def partition_filter(as_of: dt.date) -> Column:
+def partition_filter(as_of: dt.date | None = None) -> Column:
+    """Predicate selecting the stored partition of ``as_of`` (today, UTC, by default)."""
     p = partition_of(as_of)
     return (F.col("year") == p["year"]) & (F.col("month") == p["month"]) & (F.col("day") == p["day"])
 
@@ -92,7 +98,7 @@ def read_mentions(spark: SparkSession, path: str, with_batch: bool = False) -> D
     return df if with_batch else df.select(*MENTION_COLUMNS)
 
 
-def read_partition(spark: SparkSession, path: str, as_of: dt.date) -> DataFrame:
+def read_partition(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
     """Every stored row of the partition ``as_of`` maps to; other folders are not listed."""
     return read_mentions(spark, path).where(partition_filter(as_of))
 
