@@ -79,14 +79,26 @@ def apply_deltas(spark: SparkSession, path: str, batch: DataFrame, batch_id: int
 
 
 def start(mentions: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-    """Start the statistics stream; its keyed state lives in the RocksDB state store."""
+    """Start the statistics stream; its keyed state lives in the RocksDB state store.
+
+    A streaming query takes its own copy of the session settings when it
+    starts, so the provider is set for the start only and then restored.
+    """
     spark = mentions.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_deltas(spark, path, batch, batch_id)
 
-    return foreach_batch(deltas(mentions), write, checkpoint, "append", processing_time)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        return foreach_batch(deltas(mentions), write, checkpoint, "append", processing_time)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
