@@ -50,4 +50,4 @@ def test_watchlist_filter_runs_before_the_shuffle(spark, sf001):
     plan = plan_of(watchlist.track_watchlist_posts(spark, sf001)).splitlines()
     exchange = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
     below = "\n".join(plan[exchange:])
-    assert "array_intersect" in below and "size(tracked" in below
+    assert "INSET" in below.upper() and "size(tracked" in below

@@ -4,8 +4,9 @@ The watchlist is the ``n`` listed symbols with the largest market cap (null
 and NaN caps ignored, ties by symbol). It selects *posts*, not tickers: a post
 is tracked when any of its cashtags is on the list, and then all of its
 tickers travel with it. ``n`` bounds the list, so it is matched inside each
-row as a literal array -- a narrow filter that runs before any shuffle -- and
-joined with a broadcast only where the symbols are rows.
+row as a literal set -- a narrow filter that runs before any shuffle -- and
+joined with a broadcast only where the symbols are rows. Membership is an
+``IN`` list over the symbols, which Spark compiles once into a hash set.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tickerpulse.sources.tables import read_table
 from tickerpulse.sources.topic import is_json_object
 
 WATCHLIST_SIZE = 250
-#: The watchlist is compiled into plans as a literal array; larger lists are refused.
+#: The watchlist is compiled into plans as a literal set; larger lists are refused.
 MAX_WATCHLIST = 100_000
 
 
@@ -44,13 +45,14 @@ def symbols(watchlist: DataFrame) -> list[str]:
     return [r["symbol"] for r in watchlist.select("symbol").collect()]
 
 
-def symbol_array(syms: list[str]) -> Column:
-    return F.array(*[F.lit(s) for s in sorted(syms)]).cast("array<string>")
+def on_watchlist(ticker: Column, syms: list[str]) -> Column:
+    """Membership test; a literal list this long is compiled once into a hash set."""
+    return ticker.isin(*sorted(syms))
 
 
 def tracked(tickers: Column, syms: list[str]) -> Column:
     """Distinct watchlist symbols among ``tickers``, ascending."""
-    return F.array_sort(F.array_distinct(F.array_intersect(tickers, symbol_array(syms))))
+    return F.array_sort(F.array_distinct(F.filter(tickers, lambda t: on_watchlist(t, syms))))
 
 
 def tracked_records(messages: DataFrame, syms: list[str]) -> DataFrame:
@@ -82,9 +84,8 @@ def coverage(post_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def untracked_in_tracked(post_rows: DataFrame, syms: list[str], listing: DataFrame) -> DataFrame:
     """Tickers off the watchlist that ride along in tracked posts."""
-    wl = symbol_array(syms)
-    tracked_posts = post_rows.where(F.arrays_overlap(F.col("tickers"), wl))
-    riders = post_tickers(tracked_posts).where(~F.array_contains(wl, F.col("ticker")))
+    tracked_posts = post_rows.where(F.exists("tickers", lambda t: on_watchlist(t, syms)))
+    riders = post_tickers(tracked_posts).where(~on_watchlist(F.col("ticker"), syms))
     counted = riders.groupBy("ticker").agg(F.count(F.lit(1)).alias("posts"))
     listed = listing.select(F.col("symbol").alias("ticker"), F.lit(True).alias("listed"))
     out = counted.join(listed, "ticker", "left")
