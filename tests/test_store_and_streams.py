@@ -244,3 +244,28 @@ def test_live_leaderboard_equals_batch(spark, sf001, topic_files, scratch_dir):
     unique = live_leaderboard.unique_mentions(spark.read.parquet(f"{sf001}/messages.parquet"), emoji, lexicon)
     want = live_leaderboard.boards(unique)
     assert_same_rows(got.toPandas(), want.toPandas(), live_leaderboard.BOARD_COLUMNS)
+
+
+def test_stream_hourly_on_an_empty_topic(spark, scratch_dir):
+    folder = fresh(scratch_dir, "empty_topic")
+    os.makedirs(folder)
+    root = fresh(scratch_dir, "stream_hourly_empty")
+    src = spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
+    hourly_stream.start(src, f"{root}/w", f"{root}/ck").awaitTermination()
+    assert hourly_stream.read_windows(spark, f"{root}/w", f"{root}/ck").count() == 0
+
+
+def test_streams_on_an_empty_topic(spark, sf001, scratch_dir):
+    folder = fresh(scratch_dir, "empty_topic2")
+    os.makedirs(folder)
+    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    root = fresh(scratch_dir, "empty_streams")
+
+    def src():
+        return spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
+
+    enrich_stream.start(src(), emoji, lexicon, f"{root}/m", f"{root}/q", f"{root}/ck1").awaitTermination()
+    assert enrich.read_enriched(spark, f"{root}/m").count() == 0
+    live_leaderboard.start(src(), emoji, lexicon, f"{root}/log", f"{root}/b", f"{root}/ck2").awaitTermination()
+    assert live_leaderboard.read_boards(spark, f"{root}/b").count() == 0

@@ -28,7 +28,7 @@ from tickerpulse.operators.posts import decoded_records
 from tickerpulse.plans.topic_quality import reject_reason
 from tickerpulse.plans.topic_records import clean_text
 from tickerpulse.session import configure, run_folder
-from tickerpulse.sources.tables import read_table
+from tickerpulse.sources.tables import read_parquet_or_empty, read_table
 
 KEY = ["partition", "offset"]
 ENRICHED_COLUMNS = [
@@ -126,7 +126,7 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     A record replayed into two batches is stored twice; identical copies are
     folded here, keeping the row of the latest batch.
     """
-    stored = spark.read.schema(ENRICHED_SCHEMA).option("basePath", path).parquet(path)
+    stored = read_parquet_or_empty(spark, path, ENRICHED_SCHEMA)
     latest = stored.groupBy("partition", "offset", "tag_pos").agg(
         F.max(F.struct("batch_id", *[c for c in ENRICHED_COLUMNS if c not in ("partition", "offset", "tag_pos")])).alias("r")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,3 +22,15 @@ def table_stream_path(base: str, name: str) -> str:
     that matches exactly ``<name>.parquet`` (file or folder) serves both.
     """
     return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows under ``path`` with ``schema``; no rows when nothing was written there yet.
+
+    Stream sinks create their folders with the first micro-batch, so a stream
+    over an empty source leaves no folder behind.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

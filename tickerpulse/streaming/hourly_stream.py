@@ -15,6 +15,7 @@ the open ones -- no window is in both.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,9 +71,15 @@ def start(records: DataFrame, path: str, checkpoint: str, processing_time: str |
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows the watermark has not passed yet, from the aggregation's state."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r.operatorId for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    """Windows the watermark has not passed yet, from the aggregation's state.
+
+    A query that never committed a batch has no state, and so no open windows.
+    """
+    try:
+        meta = spark.read.format("state-metadata").load(checkpoint)
+        ops = [r.operatorId for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    except AnalysisException:
+        ops = []
     if not ops:
         return spark.createDataFrame([], WINDOW_SCHEMA)
     state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)

@@ -23,7 +23,7 @@ from tickerpulse.functions.scores import round_half_even, sentiment_class
 from tickerpulse.operators.ranking import by_count_then_ticker, top_k_within
 from tickerpulse.plans.enrich import checked_records, enriched
 from tickerpulse.session import configure, run_folder
-from tickerpulse.sources.tables import read_table, table_stream_path
+from tickerpulse.sources.tables import read_parquet_or_empty, read_table, table_stream_path
 from tickerpulse.sources.topic import read_topic_stream
 from tickerpulse.streaming.runner import drain, foreach_batch
 
@@ -100,8 +100,14 @@ def start(records: DataFrame, emoji: EmojiNames, lexicon: DataFrame, log_path: s
     return foreach_batch(records, write, checkpoint, "append", processing_time)
 
 
+BOARD_SCHEMA = (
+    "rank int, ticker string, count bigint, mean_score double, sentiment_score double, "
+    "sentiment string, year int, month int, day int"
+)
+
+
 def read_boards(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BOARD_COLUMNS)
+    return read_parquet_or_empty(spark, path, BOARD_SCHEMA).select(*BOARD_COLUMNS)
 
 
 def live_leaderboard(spark: SparkSession, base: str) -> DataFrame:

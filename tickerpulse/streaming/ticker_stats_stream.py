@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerpulse.operators.latest import TICKER_KEY
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.mention_store import MENTION_SCHEMA
-from tickerpulse.sources.tables import table_stream_path
+from tickerpulse.sources.tables import read_parquet_or_empty, table_stream_path
 from tickerpulse.streaming import replace_state
 from tickerpulse.streaming.runner import drain, foreach_batch
 
@@ -103,7 +103,7 @@ def start(mentions: DataFrame, path: str, checkpoint: str, processing_time: str
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
     """The newest version: ``ticker, count, mean_score``."""
-    versions = spark.read.schema(STATS_SCHEMA).parquet(path)
+    versions = read_parquet_or_empty(spark, path, STATS_SCHEMA)
     newest = versions.agg(F.max("version").alias("version"))
     current = versions.join(newest, "version")
     return current.select(
