@@ -16,6 +16,8 @@ from tickerpulse.functions.scores import round_half_even, sentiment_class
 from tickerpulse.functions.timeparts import event_time, time_part_columns
 from tickerpulse.plans.topic_records import clean_text
 
+# The example posts in this file are made up for the tests.
+
 # A small emoji table made up for the tests, with nested and multi-emoji entries.
 EMOJI = {
     "🚀": "rocket",
