@@ -291,3 +291,15 @@ def test_sentiment_quantiles_within_rank_bounds(spark, base):
                 assert s[target - 1] == v
             else:
                 assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_rule_based_punctuation_emphasis(spark, sf0001):
+    from tickerpulse.operators.rules import rule_scores
+
+    # Texts made up for the test.
+    rows = [(1, "good"), (2, "good!!"), (3, "good??"), (4, "plain!!")]
+    texts = spark.createDataFrame(rows, "id long, t string")
+    lex = spark.read.parquet(f"{sf0001}/lexicon.parquet")
+    got = {r.t: r.score for r in rule_scores(texts, "id", "t", lex, punctuation=True).collect()}
+    assert got["good!!"] > got["good"] and got["good??"] > got["good"]
+    assert got["plain!!"] == 0.0

@@ -18,7 +18,10 @@ word:
 * 'but': words before the first 'but' count half, words after it 1.5 times.
 
 The sum ``s`` over the text is normalised to ``s / sqrt(s * s + 15)`` and
-rounded to four decimals.
+rounded to four decimals. For raw (uncleaned) text, punctuation emphasis can
+be added to ``|s|`` first: ``EXCLAIM_INCR`` per '!' (at most four), and for
+more than one '?' ``QUESTION_INCR`` each up to ``QUESTION_MAX``; cleaned text
+carries no punctuation, so the rule never fires there.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ N_SCALAR = -0.74
 DISTANCE_SCALE = (1.0, 0.95, 0.9)
 BUT_BEFORE = 0.5
 BUT_AFTER = 1.5
+EXCLAIM_INCR = 0.292
+EXCLAIM_MAX_COUNT = 4
+QUESTION_INCR = 0.18
+QUESTION_MAX = 0.96
 
 # Degree words that raise intensity (the method's published list, single words).
 BOOST_UP = (
@@ -78,7 +85,29 @@ def _lookup(lexicon: DataFrame, word_col: str, valence_col: str) -> DataFrame:
     )
 
 
-def rule_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
+_EDGE_PUNCT = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
+
+
+def _strip_edges(w: Column) -> Column:
+    bare = F.regexp_replace(w, _EDGE_PUNCT, "")
+    return F.when(F.length(bare) > 0, bare).otherwise(w)
+
+
+def punctuation_emphasis(text: Column) -> Column:
+    """Extra intensity from '!' and repeated '?' in raw text."""
+    bangs = F.least(_count(text, "!"), F.lit(EXCLAIM_MAX_COUNT)) * F.lit(EXCLAIM_INCR)
+    marks = _count(text, "?")
+    quest = F.when(marks > 1, F.least(marks * F.lit(QUESTION_INCR), F.lit(QUESTION_MAX))).otherwise(F.lit(0.0))
+    return bangs + quest
+
+
+def rule_scores(
+    texts: DataFrame, key: str, text_col: str, lexicon: DataFrame, punctuation: bool = False
+) -> DataFrame:
     """``text_col, s, score``: the rule-based score of every text (0 without lexicon words).
 
     Each text becomes one header row (carrying the text) and one row per word
@@ -86,6 +115,9 @@ def rule_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFrame) -
     sums the word valences and takes the text back from the header.
     """
     ws = words(F.col(text_col))
+    if punctuation:
+        # Raw text: look words up without surrounding punctuation ("good!!" is "good").
+        ws = F.transform(ws, _strip_edges)
     low = F.transform(ws, lambda w: F.lower(w))
     caps = F.transform(ws, _shouted)
     staged = texts.select(
@@ -155,4 +187,10 @@ def rule_scores(texts: DataFrame, key: str, text_col: str, lexicon: DataFrame) -
         F.first("h", ignorenulls=True).alias(text_col),
         F.coalesce(F.sum("w"), F.lit(0.0)).alias("s"),
     )
+    if punctuation:
+        s = F.col("s")
+        boost = punctuation_emphasis(F.col(text_col))
+        sums = sums.withColumn(
+            "s", F.when(s > 0, s + boost).when(s < 0, s - boost).otherwise(s)
+        )
     return sums.select(text_col, "s", (F.rint(normalise(F.col("s")) * 10000) / 10000).alias("score"))
