@@ -183,8 +183,10 @@ def rule_scores(
         .otherwise(weighted)
     )
     scored = rows.withColumn("w", F.when(v.isNotNull(), weighted))
+    # Only the header row has a non-null ``h``: a one-element list, collected
+    # in a hash-based aggregation.
     sums = scored.groupBy(key).agg(
-        F.first("h", ignorenulls=True).alias(text_col),
+        F.element_at(F.collect_list("h"), 1).alias(text_col),
         F.coalesce(F.sum("w"), F.lit(0.0)).alias("s"),
     )
     if punctuation:
