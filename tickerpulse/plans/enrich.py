@@ -123,8 +123,9 @@ ENRICHED_SCHEMA = (
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The stored mention rows, one per ``(partition, offset, tag_pos)``.
 
-    A record replayed into two batches is stored twice; identical copies are
-    folded here, keeping the row of the latest batch.
+    A record replayed into two batches is stored twice. Enrichment is
+    deterministic, so the copies are identical row for row and are folded
+    here into one.
     """
     stored = read_parquet_or_empty(spark, path, ENRICHED_SCHEMA)
     latest = stored.groupBy("partition", "offset", "tag_pos").agg(
