@@ -253,3 +253,38 @@ def test_untracked_tickers_in_tracked_posts(spark, sf001):
     got = {x.ticker: (x.posts, x.on_listing) for x in watchlist.untracked_tickers_in_tracked_posts(spark, base).collect()}
     assert got == {t: (n, t in listed) for t, n in want.items()}
     assert got, "sf0.1 has riders"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf0.1"])
+def test_sector_rank_changes(spark, sf001, folder):
+    import datetime as dt
+    import os
+
+    from tickerpulse.plans import sectors
+
+    base = sf001 if folder == "sf001" else os.path.join(os.path.dirname(sf001), folder)
+    listing = pd.read_parquet(f"{base}/listing.parquet")
+    sector_of = {s: (None if pd.isna(x) else x) for s, x in zip(listing["symbol"], listing["sector"])}
+    per_sector, per_day = collections.Counter(), collections.Counter()
+    for et, tags in zip(_posts(base)["event_time"], _posts(base)["tickers"]):
+        secs = {sector_of[t] for t in set(tags) if t in sector_of}
+        if secs:
+            per_day[et.date()] += 1
+        for sec in secs:
+            per_sector[(et.date(), sec)] += 1
+    ranks = {}
+    by_day = collections.defaultdict(list)
+    for (d, sec), n in per_sector.items():
+        by_day[d].append((-n, (sec is not None, sec or ""), sec))
+    for d, items in by_day.items():
+        for i, (_, _, sec) in enumerate(sorted(items), start=1):
+            ranks[(d, sec)] = i
+    want = {}
+    for (d, sec), n in per_sector.items():
+        prev = ranks.get((d - dt.timedelta(days=1), sec))
+        want[(d, sec)] = (ranks[(d, sec)], n, per_day[d], prev, None if prev is None else prev - ranks[(d, sec)])
+    rows = sectors.sector_rank_changes(spark, base).collect()
+    got = {(r.date, r.sector): (r["rank"], r.posts, r.day_posts, r.prev_rank, r.change) for r in rows}
+    assert got == want
+    for r in rows:
+        assert math.isclose(r.share, r.posts / r.day_posts)
