@@ -303,3 +303,32 @@ def test_rule_based_punctuation_emphasis(spark, sf0001):
     got = {r.t: r.score for r in rule_scores(texts, "id", "t", lex, punctuation=True).collect()}
     assert got["good!!"] > got["good"] and got["good??"] > got["good"]
     assert got["plain!!"] == 0.0
+
+
+def test_watchlist_join_path_matches_literal_path(spark, base):
+    from tests.frames import assert_same_rows
+    from tickerpulse.operators.posts import posts
+
+    table = watchlist.top_by_cap(spark.read.parquet(f"{base}/listing.parquet"))
+    small, large = watchlist.WatchSet(table), watchlist.WatchSet(table, limit=0)
+    assert small.symbols is not None and large.symbols is None
+    messages = spark.read.parquet(f"{base}/messages.parquet")
+    cols = ["partition", "offset", "created_at", "text", "tracked"]
+    assert_same_rows(
+        watchlist.tracked_records(messages, large).toPandas(),
+        watchlist.tracked_records(messages, small).toPandas(),
+        cols,
+    )
+    listing = spark.read.parquet(f"{base}/listing.parquet")
+    post_rows = posts(messages)
+    assert_same_rows(
+        watchlist.untracked_in_tracked(post_rows, large, listing).toPandas(),
+        watchlist.untracked_in_tracked(post_rows, small, listing).toPandas(),
+        ["ticker", "posts", "on_listing"],
+    )
+    raw = spark.read.parquet(f"{base}/raw_posts.parquet")
+    assert_same_rows(
+        watchlist.tracked_frames(raw, large).toPandas(),
+        watchlist.tracked_frames(raw, small).toPandas(),
+        ["created_at", "text", "value"],
+    )

@@ -208,12 +208,12 @@ def test_stream_dedupe_keeps_every_value_once(spark, sf001, topic_files, scratch
 def test_stream_publish_equals_batch(spark, sf001, scratch_dir):
     folder = fresh(scratch_dir, "raw_parts")
     split_files(f"{sf001}/raw_posts.parquet", folder, 3, "received_at")
-    syms = watchlist.symbols(watchlist.top_by_cap(spark.read.parquet(f"{sf001}/listing.parquet")))
+    watch = watchlist.WatchSet(watchlist.top_by_cap(spark.read.parquet(f"{sf001}/listing.parquet")))
     root = fresh(scratch_dir, "stream_publish")
     src = spark.readStream.schema(publish_stream.RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    publish_stream.start(src, syms, f"{root}/topic", f"{root}/ck").awaitTermination()
+    publish_stream.start(src, watch, f"{root}/topic", f"{root}/ck").awaitTermination()
     src = spark.readStream.schema(publish_stream.RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    publish_stream.start(src, syms, f"{root}/topic", f"{root}/ck").awaitTermination()
+    publish_stream.start(src, watch, f"{root}/topic", f"{root}/ck").awaitTermination()
     got = watchlist.read_published(spark, f"{root}/topic")
     want = watchlist.publish_tracked_posts(spark, sf001)
     assert_same_rows(got.toPandas(), want.toPandas(), ["created_at", "text", "value"])
@@ -269,3 +269,15 @@ def test_streams_on_an_empty_topic(spark, sf001, scratch_dir):
     assert enrich.read_enriched(spark, f"{root}/m").count() == 0
     live_leaderboard.start(src(), emoji, lexicon, f"{root}/log", f"{root}/b", f"{root}/ck2").awaitTermination()
     assert live_leaderboard.read_boards(spark, f"{root}/b").count() == 0
+
+
+def test_stream_publish_join_path_equals_batch(spark, sf001, scratch_dir):
+    table = watchlist.top_by_cap(spark.read.parquet(f"{sf001}/listing.parquet"))
+    watch = watchlist.WatchSet(table, limit=0)
+    assert watch.symbols is None
+    root = fresh(scratch_dir, "stream_publish_join")
+    src = spark.readStream.schema(publish_stream.RAW_SCHEMA).parquet(f"{sf001}/raw_posts.parque[t]")
+    publish_stream.start(src, watch, f"{root}/topic", f"{root}/ck").awaitTermination()
+    got = watchlist.read_published(spark, f"{root}/topic")
+    want = watchlist.publish_tracked_posts(spark, sf001)
+    assert_same_rows(got.toPandas(), want.toPandas(), ["created_at", "text", "value"])

@@ -3,10 +3,10 @@
 The watchlist is the ``n`` listed symbols with the largest market cap (null
 and NaN caps ignored, ties by symbol). It selects *posts*, not tickers: a post
 is tracked when any of its cashtags is on the list, and then all of its
-tickers travel with it. ``n`` bounds the list, so it is matched inside each
-row as a literal set -- a narrow filter that runs before any shuffle -- and
-joined with a broadcast only where the symbols are rows. Membership is an
-``IN`` list over the symbols, which Spark compiles once into a hash set.
+tickers travel with it. Up to a checked size the list is matched inside each
+row as a literal set -- an ``IN`` list Spark compiles once into a hash set, a
+narrow filter that runs before any shuffle; a longer list is matched with a
+join against the watchlist table instead (:class:`WatchSet`).
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ from tickerpulse.sources.tables import read_table
 from tickerpulse.sources.topic import is_json_object
 
 WATCHLIST_SIZE = 250
-#: The watchlist is compiled into plans as a literal set; larger lists are refused.
-MAX_WATCHLIST = 100_000
+#: Watchlists up to this size are compiled into plans as a literal set; larger
+#: ones are matched with a join against the watchlist table instead.
+LITERAL_LIMIT = 10_000
 
 
 def top_by_cap(listing: DataFrame, n: int = WATCHLIST_SIZE) -> DataFrame:
     """``rank, symbol, tag, market_cap`` of the ``n`` largest caps."""
-    if n > MAX_WATCHLIST:
-        raise ValueError(f"watchlist of {n} symbols exceeds {MAX_WATCHLIST}")
     cap = F.col("market_cap")
     valid = listing.where(cap.isNotNull() & ~F.isnan(cap)).select("symbol", "market_cap")
     best = top_k(valid, [cap.desc(), F.col("symbol").asc()], n)
@@ -40,11 +39,6 @@ def top_by_cap(listing: DataFrame, n: int = WATCHLIST_SIZE) -> DataFrame:
     )
 
 
-def symbols(watchlist: DataFrame) -> list[str]:
-    """The watchlist's symbols (at most ``n`` rows, bounded by construction)."""
-    return [r["symbol"] for r in watchlist.select("symbol").collect()]
-
-
 def on_watchlist(ticker: Column, syms: list[str]) -> Column:
     """Membership test; a literal list this long is compiled once into a hash set."""
     return ticker.isin(*sorted(syms))
@@ -55,11 +49,49 @@ def tracked(tickers: Column, syms: list[str]) -> Column:
     return F.array_sort(F.array_distinct(F.filter(tickers, lambda t: on_watchlist(t, syms))))
 
 
-def tracked_records(messages: DataFrame, syms: list[str]) -> DataFrame:
+class WatchSet:
+    """A watchlist ready for matching against cashtags.
+
+    Up to ``limit`` symbols (a size checked when the set is built) it is a
+    literal set compiled into the plan and matched inside each row; beyond
+    that it stays a table and rows are matched with a join.
+    """
+
+    def __init__(self, watchlist: DataFrame, limit: int = LITERAL_LIMIT):
+        self.table = watchlist.select(F.col("symbol").alias("ticker"))
+        rows = self.table.limit(limit + 1).collect()
+        self.symbols = [r["ticker"] for r in rows] if len(rows) <= limit else None
+
+    def tracked_rows(self, df: DataFrame, key: list[str]) -> DataFrame:
+        """Rows of ``df`` (with ``tickers``) naming a watchlist symbol, plus ``tracked``.
+
+        ``tracked`` lists the distinct matched symbols, ascending. ``key`` must
+        give rows with equal keys equal tickers (copies may repeat).
+        """
+        if self.symbols is not None:
+            out = with_columns_once(df, {"tracked": tracked(F.col("tickers"), self.symbols)})
+            return out.where(F.size("tracked") > 0)
+        named = df.select(*key, F.explode(F.array_distinct("tickers")).alias("ticker"))
+        hits = named.join(self.table, "ticker").groupBy(*key).agg(
+            F.array_sort(F.collect_set("ticker")).alias("tracked")
+        )
+        return df.join(hits, key)
+
+    def semi_join(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` (with ``tickers``) naming a watchlist symbol; a row may repeat
+        once per matched symbol on the join path. Works on streams too."""
+        if self.symbols is not None:
+            return df.where(F.exists("tickers", lambda t: on_watchlist(t, self.symbols)))
+        named = df.withColumn("_ticker", F.explode(F.array_distinct("tickers")))
+        return named.join(self.table.withColumnRenamed("ticker", "_ticker"), "_ticker", "left_semi").drop("_ticker")
+
+
+def tracked_records(messages: DataFrame, watch: WatchSet) -> DataFrame:
     """Topic records naming a watchlist symbol, once each, with the symbols matched."""
     recs = decoded_records(messages).where(F.col("text").isNotNull())
-    recs = with_columns_once(recs, {"tracked": tracked(cashtags(F.col("text")), syms)})
-    kept = recs.where(F.size("tracked") > 0).select("partition", "offset", "created_at", "text", "tracked")
+    recs = with_columns_once(recs, {"tickers": cashtags(F.col("text"))})
+    kept = watch.tracked_rows(recs, ["partition", "offset"])
+    kept = kept.select("partition", "offset", "created_at", "text", "tracked")
     return kept.dropDuplicates(["partition", "offset"])
 
 
@@ -82,10 +114,12 @@ def coverage(post_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
-def untracked_in_tracked(post_rows: DataFrame, syms: list[str], listing: DataFrame) -> DataFrame:
+def untracked_in_tracked(post_rows: DataFrame, watch: WatchSet, listing: DataFrame) -> DataFrame:
     """Tickers off the watchlist that ride along in tracked posts."""
-    tracked_posts = post_rows.where(F.exists("tickers", lambda t: on_watchlist(t, syms)))
-    riders = post_tickers(tracked_posts).where(~on_watchlist(F.col("ticker"), syms))
+    tracked_posts = watch.tracked_rows(post_rows, ["created_at", "text"])
+    riders = tracked_posts.select(
+        F.explode(F.array_except(F.array_distinct("tickers"), F.col("tracked"))).alias("ticker")
+    )
     counted = riders.groupBy("ticker").agg(F.count(F.lit(1)).alias("posts"))
     listed = listing.select(F.col("symbol").alias("ticker"), F.lit(True).alias("listed"))
     out = counted.join(listed, "ticker", "left")
@@ -104,7 +138,7 @@ def post_fields(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-def tracked_frames(raw_posts: DataFrame, syms: list[str]) -> DataFrame:
+def tracked_frames(raw_posts: DataFrame, watch: WatchSet) -> DataFrame:
     """Feed frames with a string text naming a watchlist symbol, identical frames once.
 
     The watchlist filter runs on each frame before the deduplicating shuffle,
@@ -114,8 +148,8 @@ def tracked_frames(raw_posts: DataFrame, syms: list[str]) -> DataFrame:
         "value", F.inline(F.array(F.from_json("value", FRAME_FIELDS)))
     )
     frames = frames.where(F.col("text").isNotNull())
-    frames = with_columns_once(frames, {"tracked": tracked(cashtags(F.col("text")), syms)})
-    kept = frames.where(F.size("tracked") > 0).select("value", "created_at", "text")
+    frames = with_columns_once(frames, {"tickers": cashtags(F.col("text"))})
+    kept = watch.tracked_rows(frames, ["value"]).select("value", "created_at", "text")
     distinct = kept.dropDuplicates(["value"])
     return distinct.select(
         "created_at", "text", F.to_json(F.struct("created_at", "text")).alias("value")
@@ -172,8 +206,7 @@ def top_watchlist(spark: SparkSession, base: str) -> DataFrame:
 
 def track_watchlist_posts(spark: SparkSession, base: str) -> DataFrame:
     """Topic posts naming a watchlist symbol, each once, with the symbols matched."""
-    syms = symbols(_watchlist(spark, base))
-    return tracked_records(read_table(spark, base, "messages"), syms)
+    return tracked_records(read_table(spark, base, "messages"), WatchSet(_watchlist(spark, base)))
 
 
 def watchlist_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -184,9 +217,10 @@ def watchlist_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def untracked_tickers_in_tracked_posts(spark: SparkSession, base: str) -> DataFrame:
     """Tickers that enter the data only because a post also named a tracked one."""
-    syms = symbols(_watchlist(spark, base))
     return untracked_in_tracked(
-        posts(read_table(spark, base, "messages")), syms, read_table(spark, base, "listing")
+        posts(read_table(spark, base, "messages")),
+        WatchSet(_watchlist(spark, base)),
+        read_table(spark, base, "listing"),
     )
 
 
@@ -202,8 +236,7 @@ def publish_tracked_posts(spark: SparkSession, base: str) -> DataFrame:
     Messages are written to a new folder under the shared checkpoint folder
     (the stand-in for the topic) and read back from there.
     """
-    syms = symbols(_watchlist(spark, base))
-    out = tracked_frames(read_table(spark, base, "raw_posts"), syms)
+    out = tracked_frames(read_table(spark, base, "raw_posts"), WatchSet(_watchlist(spark, base)))
     path = run_folder(spark, "published")
     publish_text(out, path)
     return read_published(spark, path)
