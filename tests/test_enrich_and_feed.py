@@ -50,11 +50,11 @@ def test_enrich_messages(spark, base):
 
 
 def test_rewriting_a_batch_replaces_it(spark, sf0001, scratch_dir):
-    from tickerpulse.functions.emoji import EmojiNames
+    from tickerpulse.operators.emoji_match import EmojiMatcher
 
     m = spark.read.parquet(f"{sf0001}/messages.parquet")
     lex = spark.read.parquet(f"{sf0001}/lexicon.parquet")
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf0001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf0001}/emoji_names.parquet"))
     store, quarantine = f"{scratch_dir}/rewrite/m", f"{scratch_dir}/rewrite/q"
     enrich.enrich_table(m, emoji, lex, store, quarantine, 7)
     first = spark.read.parquet(store).count()

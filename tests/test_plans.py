@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.plans import enrich, leaderboard, topic_reports, watchlist
 
 
@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 
 
 def test_enrichment_runs_without_python(spark, sf001):
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
     rows = enrich.enriched(enrich.checked_records(spark.read.parquet(f"{sf001}/messages.parquet")), emoji, lexicon)
     plan = plan_of(rows)
@@ -26,7 +26,7 @@ def test_enrichment_runs_without_python(spark, sf001):
 
 
 def test_scoring_adds_no_exchange_after_record_dedupe(spark, sf001):
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
     rows = enrich.enriched(enrich.checked_records(spark.read.parquet(f"{sf001}/messages.parquet")), emoji, lexicon)
     plan = plan_of(rows)

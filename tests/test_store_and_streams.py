@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
-from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.operators.latest import current_mentions
 from tickerpulse.operators.ordering import positions
 from tickerpulse.plans import enrich, leaderboard, topic_reports, watchlist
@@ -160,7 +160,7 @@ def _run_in_two_legs(spark, folder, start):
 
 def test_stream_enrich_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
     root = fresh(scratch_dir, "stream_enrich")
     _run_in_two_legs(
@@ -232,7 +232,7 @@ def test_stream_ticker_stats_equals_batch(spark, sf001, scratch_dir):
 
 def test_live_leaderboard_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
     root = fresh(scratch_dir, "live")
     _run_in_two_legs(
@@ -258,7 +258,7 @@ def test_stream_hourly_on_an_empty_topic(spark, scratch_dir):
 def test_streams_on_an_empty_topic(spark, sf001, scratch_dir):
     folder = fresh(scratch_dir, "empty_topic2")
     os.makedirs(folder)
-    emoji = EmojiNames.from_table(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
     root = fresh(scratch_dir, "empty_streams")
 

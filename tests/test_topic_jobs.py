@@ -288,3 +288,24 @@ def test_sector_rank_changes(spark, sf001, folder):
     assert got == want
     for r in rows:
         assert math.isclose(r.share, r.posts / r.day_posts)
+
+
+def test_emoji_join_path_matches_compiled_path(spark, base):
+    from tests.frames import assert_same_rows
+    from tickerpulse.operators.emoji_match import EmojiMatcher
+    from tickerpulse.operators.posts import posts
+
+    table = spark.read.parquet(f"{base}/emoji_names.parquet")
+    compiled, joined = EmojiMatcher(table), EmojiMatcher(table, limit=0)
+    assert compiled.compiled is not None and joined.compiled is None
+    messages = spark.read.parquet(f"{base}/messages.parquet")
+    assert_same_rows(
+        topic_records.cleaned(messages, joined).toPandas(),
+        topic_records.cleaned(messages, compiled).toPandas(),
+        ["partition", "offset", "cleaned_tweet"],
+    )
+    assert_same_rows(
+        topic_reports.emoji_by_ticker(posts(messages), joined).toPandas(),
+        topic_reports.emoji_by_ticker(posts(messages), compiled).toPandas(),
+        ["ticker", "name", "posts", "occurrences"],
+    )

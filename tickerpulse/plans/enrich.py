@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.functions.text import cashtags
 from tickerpulse.functions.timeparts import time_part_columns
 from tickerpulse.operators.lexicon import score_texts
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import decoded_records
 from tickerpulse.plans.topic_quality import reject_reason
-from tickerpulse.plans.topic_records import clean_text
+from tickerpulse.plans.topic_records import with_clean_text
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_parquet_or_empty, read_table
 
@@ -63,11 +63,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return bad.select(*KEY, "reason", F.col("value").cast("string").alias("raw")).dropDuplicates(KEY)
 
 
-def enriched(checked: DataFrame, emoji: EmojiNames, lexicon: DataFrame) -> DataFrame:
+def enriched(checked: DataFrame, emoji: EmojiMatcher, lexicon: DataFrame) -> DataFrame:
     """Mention rows of the usable, tagged records of ``checked``."""
     good = checked.where(F.col("reason").isNull() & (F.size("tickers") > 0))
     good = good.select(*KEY, "event_time", "text", "tickers").dropDuplicates(KEY)
-    good = good.withColumn("cleaned_tweet", clean_text(F.col("text"), emoji))
+    good = with_clean_text(good, KEY, emoji)
     scored = score_texts(good, KEY, "cleaned_tweet", lexicon)
     parts = time_part_columns(F.col("event_time"))
     rows = scored.select(
@@ -138,7 +138,7 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
 
 def enrich_table(
     messages: DataFrame,
-    emoji: EmojiNames,
+    emoji: EmojiMatcher,
     lexicon: DataFrame,
     store_path: str,
     quarantine_path: str,
@@ -167,7 +167,7 @@ def enrich_messages(spark: SparkSession, base: str) -> DataFrame:
     """Batch enrichment of the whole topic table into the partitioned mention store."""
     configure(spark)
     root = run_folder(spark, "enrich")
-    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
     enrich_table(
         read_table(spark, base, "messages"),
         emoji,
@@ -203,6 +203,6 @@ def ticker_sentiment_trend(spark: SparkSession, base: str) -> DataFrame:
     the mention rows by UTC date.
     """
     configure(spark)
-    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
     rows = enriched(checked_records(read_table(spark, base, "messages")), emoji, read_table(spark, base, "lexicon"))
     return daily_trend(rows)

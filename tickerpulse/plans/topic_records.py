@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.functions.text import (
     cashtags,
     malformed_cashtags,
@@ -40,6 +41,18 @@ def clean_text(text: F.Column, emoji: EmojiNames) -> F.Column:
     return strip_punctuation(remove_markup(emoji.replace(text)))
 
 
+def with_clean_text(
+    df: DataFrame, key: list[str], emoji: EmojiMatcher, text_col: str = "text", out_col: str = "cleaned_tweet"
+) -> DataFrame:
+    """``df`` plus the cleaned text of ``text_col`` (see :func:`clean_text`).
+
+    Emoji are named by the matcher (compiled or by join, by table size); the
+    other steps are column functions.
+    """
+    named = emoji.replace(df, key, text_col, "_named")
+    return named.withColumn(out_col, strip_punctuation(remove_markup(F.col("_named")))).drop("_named")
+
+
 def with_text(messages: DataFrame) -> DataFrame:
     """Distinct records whose post has a non-null text."""
     return records(messages).where(F.col("text").isNotNull())
@@ -70,8 +83,8 @@ def mention_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def emoji_named(messages: DataFrame, emoji: EmojiNames) -> DataFrame:
-    return with_text(messages).select(*KEY, emoji.replace(F.col("text")).alias("cleaned"))
+def emoji_named(messages: DataFrame, emoji: EmojiMatcher) -> DataFrame:
+    return emoji.replace(with_text(messages), KEY, "text", "cleaned").select(*KEY, "cleaned")
 
 
 def markup_stripped(messages: DataFrame) -> DataFrame:
@@ -82,8 +95,8 @@ def punctuation_stripped(messages: DataFrame) -> DataFrame:
     return with_text(messages).select(*KEY, strip_punctuation(F.col("text")).alias("stripped"))
 
 
-def cleaned(messages: DataFrame, emoji: EmojiNames) -> DataFrame:
-    return with_text(messages).select(*KEY, clean_text(F.col("text"), emoji).alias("cleaned_tweet"))
+def cleaned(messages: DataFrame, emoji: EmojiMatcher) -> DataFrame:
+    return with_clean_text(with_text(messages), KEY, emoji).select(*KEY, "cleaned_tweet")
 
 
 def malformed_tokens(messages: DataFrame) -> DataFrame:
@@ -166,8 +179,8 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "messages")
 
 
-def _emoji(spark: SparkSession, base: str) -> EmojiNames:
-    return EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+def _emoji(spark: SparkSession, base: str) -> EmojiMatcher:
+    return EmojiMatcher(read_table(spark, base, "emoji_names"))
 
 
 def decode_messages(spark: SparkSession, base: str) -> DataFrame:

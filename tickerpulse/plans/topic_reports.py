@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.emoji import EmojiNames
 from tickerpulse.functions.text import cashtags, hashtags, is_retweet
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import decoded_records, post_tickers, posts, valid_posts_filter
 from tickerpulse.operators.ranking import by_count_then_ticker, rank_within
@@ -170,10 +170,10 @@ def first_mentions(messages: DataFrame) -> DataFrame:
     )
 
 
-def emoji_by_ticker(post_rows: DataFrame, emoji: EmojiNames) -> DataFrame:
+def emoji_by_ticker(post_rows: DataFrame, emoji: EmojiMatcher) -> DataFrame:
     """Per ticker and emoji name: posts containing it and its occurrences there."""
-    names = emoji.match_names(F.col("text"))
-    with_names = post_rows.select("tickers", names.alias("names")).where(F.size("names") > 0)
+    named = emoji.match_names(post_rows, ["created_at", "text"], "text", "names")
+    with_names = named.select("tickers", "names").where(F.size("names") > 0)
     per_post = with_names.select(
         F.array_distinct("tickers").alias("tickers"),
         F.transform(
@@ -266,7 +266,7 @@ def ticker_first_mention(spark: SparkSession, base: str) -> DataFrame:
 
 def emoji_usage_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """Emoji accompanying each ticker's posts, by name."""
-    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
     return emoji_by_ticker(_posts(spark, base), emoji)
 
 

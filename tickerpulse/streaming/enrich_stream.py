@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.plans.enrich import enrich_table, read_enriched
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table, table_stream_path
@@ -28,7 +28,7 @@ REPLAY_WATERMARK = "1 hour"
 
 def start(
     records: DataFrame,
-    emoji: EmojiNames,
+    emoji: EmojiMatcher,
     lexicon: DataFrame,
     store_path: str,
     quarantine_path: str,
@@ -50,7 +50,7 @@ def stream_enrich_messages(spark: SparkSession, base: str) -> DataFrame:
     """Stream the whole topic table through the enrichment; return the stored mentions."""
     configure(spark)
     root = run_folder(spark, "stream_enrich")
-    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
     lexicon = read_table(spark, base, "lexicon")
     records = read_topic_stream(spark, table_stream_path(base, "messages"))
     query = start(

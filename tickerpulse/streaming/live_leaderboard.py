@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerpulse.functions.emoji import EmojiNames
+from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.functions.scores import round_half_even, sentiment_class
 from tickerpulse.operators.ranking import by_count_then_ticker, top_k_within
 from tickerpulse.plans.enrich import checked_records, enriched
@@ -36,7 +36,7 @@ LOG_SCHEMA = (
 BOARD_COLUMNS = ["year", "month", "day", "rank", "ticker", "count", "mean_score", "sentiment_score", "sentiment"]
 
 
-def unique_mentions(records: DataFrame, emoji: EmojiNames, lexicon: DataFrame) -> DataFrame:
+def unique_mentions(records: DataFrame, emoji: EmojiMatcher, lexicon: DataFrame) -> DataFrame:
     rows = enriched(checked_records(records), emoji, lexicon)
     rows = rows.select(
         *PARTS,
@@ -90,7 +90,7 @@ def refresh(spark: SparkSession, batch: DataFrame, batch_id: int, emoji, lexicon
     )
 
 
-def start(records: DataFrame, emoji: EmojiNames, lexicon: DataFrame, log_path: str, board_path: str,
+def start(records: DataFrame, emoji: EmojiMatcher, lexicon: DataFrame, log_path: str, board_path: str,
           checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     spark = records.sparkSession
 
@@ -114,7 +114,7 @@ def live_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Stream the topic table through the live leaderboard; return the stored boards."""
     configure(spark)
     root = run_folder(spark, "live_leaderboard")
-    emoji = EmojiNames.from_table(read_table(spark, base, "emoji_names"))
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
     lexicon = read_table(spark, base, "lexicon")
     records = read_topic_stream(spark, table_stream_path(base, "messages"))
     drain(start(records, emoji, lexicon, f"{root}/log", f"{root}/boards", f"{root}/checkpoint"))
