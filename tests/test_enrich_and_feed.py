@@ -332,3 +332,21 @@ def test_watchlist_join_path_matches_literal_path(spark, base):
         watchlist.tracked_frames(raw, small).toPandas(),
         ["created_at", "text", "value"],
     )
+
+
+def test_ticker_sentiment_momentum(spark, base):
+    import datetime as dt
+
+    trend = {(x.date, x.ticker): (x.mentions, x.mean_score) for x in enrich.ticker_sentiment_trend(spark, base).collect()}
+    got = {(x.date, x.ticker): x for x in enrich.ticker_sentiment_momentum(spark, base).collect()}
+    assert got.keys() == trend.keys()
+    for (d, t), (n, mean) in trend.items():
+        prior = [trend[(d - dt.timedelta(days=k), t)] for k in range(1, 8) if (d - dt.timedelta(days=k), t) in trend]
+        g = got[(d, t)]
+        assert g.prior_mentions == sum(p[0] for p in prior)
+        if prior:
+            want = sum(p[0] * p[1] for p in prior) / sum(p[0] for p in prior)
+            assert math.isclose(g.prior_mean, want, abs_tol=1e-12)
+            assert math.isclose(g.shift, mean - want, abs_tol=1e-12)
+        else:
+            assert g.prior_mean is None and g.shift is None

@@ -16,7 +16,7 @@ under a batch identity, so rewriting the same input replaces its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.emoji_match import EmojiMatcher
@@ -195,6 +195,40 @@ def daily_trend(mentions: DataFrame) -> DataFrame:
     return agg.select("date", "ticker", "mentions", "records", (F.col("s") / F.col("mentions")).alias("mean_score"))
 
 
+def momentum(trend: DataFrame, days: int = 7) -> DataFrame:
+    """Each ticker-day's mean score against its mention-weighted mean of the previous ``days`` days.
+
+    The window runs per ticker over the daily series (one row per day with
+    mentions, so bounded by the calendar), ranging over the previous ``days``
+    calendar days; ``prior_mean`` is null when the ticker had no mentions then.
+    """
+    day_number = F.datediff(F.col("date"), F.lit("1970-01-01"))
+    w = Window.partitionBy("ticker").orderBy(day_number).rangeBetween(-days, -1)
+    total = F.col("mean_score") * F.col("mentions")
+    prior_n = F.sum("mentions").over(w)
+    prior_s = F.sum(total).over(w)
+    out = trend.withColumn("prior_mentions", F.coalesce(prior_n, F.lit(0)).cast("bigint")).withColumn(
+        "prior_mean", F.try_divide(prior_s, prior_n)
+    )
+    return out.select(
+        "date",
+        "ticker",
+        "mentions",
+        "mean_score",
+        "prior_mentions",
+        "prior_mean",
+        (F.col("mean_score") - F.col("prior_mean")).alias("shift"),
+    )
+
+
+def ticker_sentiment_momentum(spark: SparkSession, base: str) -> DataFrame:
+    """Mood shifts: each ticker-day's mean lexicon score against its previous seven days."""
+    configure(spark)
+    emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
+    rows = enriched(checked_records(read_table(spark, base, "messages")), emoji, read_table(spark, base, "lexicon"))
+    return momentum(daily_trend(rows))
+
+
 def ticker_sentiment_trend(spark: SparkSession, base: str) -> DataFrame:
     """Mood over time: per ticker and calendar day, mentions and mean lexicon score.
 
