@@ -350,3 +350,22 @@ def test_ticker_sentiment_momentum(spark, base):
             assert math.isclose(g.shift, mean - want, abs_tol=1e-12)
         else:
             assert g.prior_mean is None and g.shift is None
+
+
+def test_author_ticker_concentration(spark, base):
+    per = collections.defaultdict(collections.Counter)
+    for rec, _, uid, created_at, text in _post_frames(base).values():
+        et = ref.event_time(created_at) if isinstance(created_at, str) else None
+        if et is None:
+            continue
+        for t in set(ref.cashtags(text)):
+            per[(et.date(), t)][uid] += 1
+    got = {(x.date, x.ticker): x for x in feed_reports.author_ticker_concentration(spark, base).collect()}
+    assert got.keys() == per.keys()
+    for k, counts in per.items():
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        total = sum(counts.values())
+        top = sum(n for _, n in ranked[:5])
+        g = got[k]
+        assert (g.posts, g.authors, g.top_posts) == (total, len(counts), top)
+        assert math.isclose(g.top_share, top / total)

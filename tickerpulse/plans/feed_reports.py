@@ -8,10 +8,11 @@ aggregation first, which spreads a loud author or a hot ticker over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import cashtags
+from tickerpulse.functions.timeparts import event_time
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.feed import live_posts, post_frame_rows, post_frames
 from tickerpulse.sources.tables import read_table
@@ -74,6 +75,26 @@ def approx_authors_per_ticker(frames: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
     )
 
 
+def concentration(frames: DataFrame, top: int = 5) -> DataFrame:
+    """Per UTC date and ticker: posts, authors and the share of the ``top`` loudest authors.
+
+    Counts are aggregated per (date, ticker, author) first -- spreading a loud
+    author or a hot ticker over many tasks -- and the ranking window runs on
+    those aggregates, one ticker-day per window.
+    """
+    dated = with_tickers(frames).withColumn("date", F.to_date(event_time(F.col("created_at"))))
+    rows = dated.where(F.col("date").isNotNull()).select("date", "user_id", F.explode("tickers").alias("ticker"))
+    per_author = rows.groupBy("date", "ticker", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("date", "ticker").orderBy(F.col("n").desc(), F.col("user_id").asc())
+    ranked = per_author.withColumn("r", F.row_number().over(order))
+    agg = ranked.groupBy("date", "ticker").agg(
+        F.sum("n").alias("posts"),
+        F.count(F.lit(1)).alias("authors"),
+        F.sum(F.when(F.col("r") <= top, F.col("n")).otherwise(0)).alias("top_posts"),
+    )
+    return agg.withColumn("top_share", F.col("top_posts") / F.col("posts"))
+
+
 # -- jobs -----------------------------------------------------------------------
 
 
@@ -103,3 +124,8 @@ def distinct_authors_per_ticker(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_authors_per_ticker(spark: SparkSession, base: str) -> DataFrame:
     """Per ticker: estimated distinct authors from a mergeable sketch."""
     return approx_authors_per_ticker(post_frame_rows(_raw(spark, base)))
+
+
+def author_ticker_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker and day: how much of its talk comes from its five most active authors."""
+    return concentration(post_frames(_raw(spark, base)))
