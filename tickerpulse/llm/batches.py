@@ -70,6 +70,16 @@ def annotate(
     return df.mapInArrow(run, schema)
 
 
+def packed(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` as ``(__row, text)``, so that no result column can replace one of its own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("__row"), text)
+
+
+def unpacked(rows: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """The ``columns`` of what :func:`packed` made, with the text as it is now."""
+    return rows.select(*[F.col(text) if c == text else F.col("__row").getField(c).alias(c) for c in columns])
+
+
 def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Send ``value`` to the executors once; the returned function loads it inside a task."""
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.batches import annotate, as_bytes, shared, stored
+from tickerpulse.llm.batches import annotate, as_bytes, packed, shared, stored, unpacked
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
@@ -246,8 +246,7 @@ def without(text: str, spans: list[dict]) -> str:
 
 def remove_leaks(docs: DataFrame, items: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
     """``docs`` with leaks cut out of the texts; texts that are mostly leaks go altogether."""
-    columns = docs.columns
-    found = find_leaks(docs, items)
+    found = find_leaks(packed(docs), items)
     leaked = F.aggregate("leak_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     found = found.where(leaked <= max_share * F.col("n_words"))
 
@@ -261,7 +260,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, max_share: float = MAX_SHARE
 
         return compute
 
-    return annotate(found, make, "text string", also=["leak_spans"]).select(*columns)
+    return unpacked(annotate(found, make, "text string", also=["leak_spans"]), docs.columns)
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:

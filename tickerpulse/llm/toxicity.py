@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.batches import annotate, byte_view, shared
+from tickerpulse.llm.batches import annotate, byte_view, packed, shared, unpacked
 from tickerpulse.llm.hashing import SpanHasher, runs
 from tickerpulse.llm.languages import LETTERS
 from tickerpulse.llm.samples import labelled_sample
@@ -121,6 +121,11 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return annotate(docs, make, "score double, toxic_spans array<struct<start:long,end:long,score:double>>")
 
 
+def without_toxic(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` that score below the limit; null and empty texts stay."""
+    return unpacked(score_toxicity(packed(docs), weights).where(F.col("score") < TOXIC), docs.columns)
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Train on a bounded sample of the documents that ``labels`` ``(doc_id, toxic)`` marks."""
     return train(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), PER_LABEL))
