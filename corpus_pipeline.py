@@ -16,7 +16,7 @@ from tickerpulse.llm.decontaminate import remove_leaks
 from tickerpulse.llm.mixing import mixed
 from tickerpulse.llm.near_copies import without_copies
 from tickerpulse.llm.pii import mask_pii
-from tickerpulse.llm.toxicity import TOXIC, held_out, learn, score_toxicity
+from tickerpulse.llm.toxicity import held_out, learn, without_toxic
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
@@ -31,8 +31,7 @@ def in_step(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that are not toxic. Null and empty texts stay."""
     configure(spark)
-    weights = learn(docs, read_table(spark, base, "labels").where(~held_out()))
-    return score_toxicity(docs, weights).where(F.col("score") < TOXIC).select(*docs.columns)
+    return without_toxic(docs, learn(docs, read_table(spark, base, "labels").where(~held_out())))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
