@@ -204,6 +204,32 @@ def test_rule_based_scores(spark, sf0001):
     assert all(-1 < v < 1 for v in got.values())
 
 
+def test_rule_based_scores_worked_out_by_hand(spark):
+    """Valence sums follow the published rules; the score is s / sqrt(s * s + 15)."""
+    lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5), ("no", -1.2), ("kinda", 3.0)], "token string, valence double")
+    sums = {
+        "good": 1.9,
+        "GOOD stock": 1.9 + 0.733,
+        "GOOD STOCK": 1.9,
+        "HARDLY good stock": 1.9 - 0.293 + 0.733,
+        "hardly bad": -2.5 + 0.293,
+        "very very good": 1.9 + 0.293 + 0.293 * 0.95,
+        "not very good": (1.9 + 0.293) * -0.74,
+        "very not good": 1.9 * -0.74 - 0.293 * 0.95,
+        "no good": 1.9 * -0.74,
+        "no stock": -1.2,
+        "kinda stock": 0.0,
+        "kinda good": 1.9,
+        "never so good": (1.9 + 0.293) * 1.25,
+        "without doubt good": 1.9,
+        "least good": 1.9 * -0.74,
+        "good but bad": 1.9 * 0.5 - 2.5 * 1.5,
+    }
+    texts = spark.createDataFrame([(t,) for t in sums], "cleaned_tweet string")
+    got = {x.cleaned_tweet: x.sentiment_score for x in sentiment.rule_based(texts, lex).collect()}
+    assert got == {t: pytest.approx(s / math.sqrt(s * s + 15), abs=5.1e-5) for t, s in sums.items()}
+
+
 def test_ticker_sentiment_trend_groups_the_enrichment(spark, base):
     rows = enrich.enrich_messages(spark, base).toPandas()
     rows["date"] = rows["event_time"].dt.date

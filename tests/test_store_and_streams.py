@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import uuid
 
 import pandas as pd
@@ -175,6 +176,38 @@ def test_stream_enrich_equals_batch(spark, sf001, topic_files, scratch_dir):
     assert_same_rows(got.toPandas(), want.toPandas(), enrich.ENRICHED_COLUMNS)
 
 
+@pytest.fixture(scope="module")
+def late_files(topic_files):
+    """The topic's files in an order of arrival that has the oldest records last."""
+    folder, _ = topic_files
+    late = fresh(os.path.dirname(folder), "late")
+    os.makedirs(late)
+    files = sorted(os.listdir(folder))
+    for i, f in enumerate([*files[1:], files[0]]):
+        shutil.copyfile(os.path.join(folder, f), os.path.join(late, f))
+        os.utime(os.path.join(late, f), (1_700_000_000 + 60 * i,) * 2)
+    return late
+
+
+def test_streams_keep_records_that_arrive_late(spark, sf001, late_files, scratch_dir):
+    def src():
+        return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(late_files)
+
+    records = spark.read.parquet(f"{sf001}/messages.parquet")
+    root = fresh(scratch_dir, "late")
+    dedupe_stream.start(src(), f"{root}/kept", f"{root}/ck1").awaitTermination()
+    kept = dedupe_stream.read_kept(spark, f"{root}/kept")
+    assert kept.select("value").distinct().count() == records.select("value").where("value is not null").distinct().count()
+
+    emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    enrich_stream.start(src(), emoji, lexicon, f"{root}/m", f"{root}/q", f"{root}/ck2").awaitTermination()
+    want = enrich.enriched(enrich.checked_records(records), emoji, lexicon)
+    got = enrich.read_enriched(spark, f"{root}/m")
+    key = ["partition", "offset", "tag_pos"]
+    assert got.count() == want.count() and got.select(key).exceptAll(want.select(key)).count() == 0
+
+
 def test_stream_hourly_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
     root = fresh(scratch_dir, "stream_hourly")
@@ -195,7 +228,7 @@ def test_stream_dedupe_keeps_every_value_once(spark, sf001, topic_files, scratch
     folder, m = topic_files
     root = fresh(scratch_dir, "stream_dedupe")
     _run_in_two_legs(spark, folder, lambda s: dedupe_stream.start(s, f"{root}/out", f"{root}/ck"))
-    kept = spark.read.parquet(f"{root}/out").toPandas()
+    kept = dedupe_stream.read_kept(spark, f"{root}/out").toPandas()
     values = m["value"].dropna().map(bytes)
     assert set(kept["value"].map(bytes)) == set(values)
     assert not kept.duplicated(["partition", "offset"]).any()

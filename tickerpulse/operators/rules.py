@@ -11,10 +11,13 @@ word:
 * capitals: an all-caps word in a text that is not all caps adds
   ``C_INCR`` to ``|v|``;
 * degree words: each of the three previous words that is a booster (and not
-  itself in the lexicon) adds ``B_INCR`` (or ``B_DECR``) to ``|v|``, scaled by
-  1, 0.95 and 0.9 with distance, plus ``C_INCR`` if the booster is shouted;
-* negation: each negation among the three previous words multiplies ``v`` by
-  ``N_SCALAR``;
+  itself in the lexicon) moves ``v`` away from zero by ``B_INCR`` (towards it
+  for weakening words), and by ``C_INCR`` more if it is shouted, scaled by 1,
+  0.95 and 0.9 with distance; degree words have no valence of their own;
+* negation: each negation among the three previous words (not itself in the
+  lexicon) multiplies ``v`` by ``N_SCALAR``, and so does "least"; "never so"
+  strengthens instead and "without doubt" does nothing;
+* "no" before a scored word turns that word's valence around and has none itself;
 * 'but': words before the first 'but' count half, words after it 1.5 times.
 
 The sum ``s`` over the text is normalised to ``s / sqrt(s * s + 15)`` and
@@ -38,6 +41,7 @@ B_INCR = 0.293
 B_DECR = -0.293
 C_INCR = 0.733
 N_SCALAR = -0.74
+NEVER_SO = 1.25
 DISTANCE_SCALE = (1.0, 0.95, 0.9)
 BUT_BEFORE = 0.5
 BUT_AFTER = 1.5
@@ -105,6 +109,26 @@ def punctuation_emphasis(text: Column) -> Column:
     return bangs + quest
 
 
+def _degree(word: Column) -> Column:
+    return F.when(_in(word, BOOST_UP), B_INCR).otherwise(B_DECR)
+
+
+def _negation(back: int) -> Column:
+    """Factor of the word ``back`` places before; "never so" and "without doubt" do not negate."""
+    word = F.col(f"p{back}")
+    between = [F.col(f"p{b}") for b in range(1, back)]
+    followed = F.lit(False)
+    doubted = F.lit(False)
+    for other in between:
+        followed, doubted = followed | _in(other, ["so", "this"]), doubted | (other == "doubt")
+    return (
+        F.when((word == "never") & followed, NEVER_SO)
+        .when((word == "without") & doubted, 1.0)
+        .when(_in(word, NEGATIONS) | word.contains("n't"), N_SCALAR)
+        .otherwise(1.0)
+    )
+
+
 def rule_scores(
     texts: DataFrame, key: str, text_col: str, lexicon: DataFrame, punctuation: bool = False
 ) -> DataFrame:
@@ -142,39 +166,49 @@ def rule_scores(
             F.element_at(F.col("_caps"), i + 1).alias("caps"),
             *[ctx("_low", i, b).alias(f"p{b}") for b in (1, 2, 3)],
             *[ctx("_caps", i, b).alias(f"c{b}") for b in (1, 2, 3)],
+            F.when(w == "no", F.get(F.col("_low"), i + 1)).alias("after_no"),
         ),
     )
+    # The header's lookup words are unique per text, so that a shuffle join spreads the texts.
+    own = F.concat(F.lit("\n"), F.col(key).cast("string"))
     head = F.array(
         F.struct(
             F.col("_h").alias("h"),
             F.lit(-1).alias("pos"),
-            F.lit(None).cast("string").alias("low"),
+            own.alias("low"),
             F.lit(None).cast("boolean").alias("caps"),
-            *[F.lit(None).cast("string").alias(f"p{b}") for b in (1, 2, 3)],
+            *[own.alias(f"p{b}") for b in (1, 2, 3)],
             *[F.lit(None).cast("boolean").alias(f"c{b}") for b in (1, 2, 3)],
+            own.alias("after_no"),
         )
     )
     rows = staged.select(key, "all_caps", "but_at", F.inline(F.concat(head, body)))
     rows = rows.join(_lookup(lexicon, "low", "v"), "low", "left")
+    # Only words with a valence of their own count from here on; degree words have none.
+    rows = rows.where((F.col("pos") < 0) | (F.col("v").isNotNull() & ~_in(F.col("low"), BOOST_UP + BOOST_DOWN)))
     for b in (1, 2, 3):
         rows = rows.join(_lookup(lexicon, f"p{b}", f"k{b}"), f"p{b}", "left")
+    rows = rows.join(_lookup(lexicon, "after_no", "denied"), "after_no", "left")
+    # "no" gives its own valence up to a scored word behind it, which it turns around.
+    no_before = (F.col("p1") == "no") | (F.col("p2") == "no") | ((F.col("p3") == "no") & _in(F.col("p1"), ["or", "nor"]))
+    turned = F.when(F.col("denied").isNotNull(), 0.0).otherwise(F.col("v"))
+    rows = rows.withColumn("v", F.when(no_before, F.col("v") * N_SCALAR).otherwise(turned))
+
+    def signed(valence: Column, amount: Column | float) -> Column:
+        return F.when(valence < 0, -F.lit(amount) if isinstance(amount, float) else -amount).otherwise(amount)
+
     v = F.col("v")
-    sign = F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    total = v + F.when(F.col("caps") & ~F.col("all_caps"), sign * C_INCR).otherwise(0.0)
-    negate = F.lit(1.0)
+    rows = rows.withColumn("w", v + F.when(F.col("caps") & ~F.col("all_caps"), signed(v, C_INCR)).otherwise(0.0))
     for b, scale in zip((1, 2, 3), DISTANCE_SCALE):
-        prev, prev_caps = F.col(f"p{b}"), F.col(f"c{b}")
-        boost = (
-            F.when(_in(prev, BOOST_UP), F.lit(B_INCR))
-            .when(_in(prev, BOOST_DOWN), F.lit(B_DECR))
-            .otherwise(F.lit(0.0))
-        )
-        shout = F.when(prev_caps & ~F.col("all_caps"), C_INCR * F.signum(boost)).otherwise(0.0)
-        boost = F.when(boost != 0, boost + shout).otherwise(boost)
-        total = total + F.when(prev.isNotNull() & F.col(f"k{b}").isNull(), sign * boost * scale).otherwise(0.0)
-        negated = _in(prev, NEGATIONS) | prev.endswith("n't")
-        negate = negate * F.when(negated, F.lit(N_SCALAR)).otherwise(1.0)
-    weighted = total * negate
+        # Each previous word acts on the valence as the nearer ones have left it, unless it is scored itself.
+        acts = F.col(f"p{b}").isNotNull() & F.col(f"k{b}").isNull()
+        degree = signed(F.col("w"), _degree(F.col(f"p{b}"))) + F.when(
+            F.col(f"c{b}") & ~F.col("all_caps"), signed(F.col("w"), C_INCR)
+        ).otherwise(0.0)
+        degree = F.when(_in(F.col(f"p{b}"), BOOST_UP + BOOST_DOWN), degree * scale).otherwise(0.0)
+        rows = rows.withColumn("w", F.when(acts, (F.col("w") + degree) * _negation(b)).otherwise(F.col("w")))
+    least = (F.col("p1") == "least") & F.col("k1").isNull() & ~F.coalesce(_in(F.col("p2"), ["at", "very"]), F.lit(False))
+    weighted = F.col("w") * F.when(least, N_SCALAR).otherwise(1.0)
     but = F.col("but_at")
     weighted = (
         F.when(but < 0, weighted)

@@ -26,7 +26,7 @@ from tickerpulse.operators.latest import current_mentions
 from tickerpulse.operators.ranking import by_count_then_ticker, top_k, top_k_within
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.mention_store import PARTITION_COLUMNS, partition_filter
-from tickerpulse.sources.tables import read_table
+from tickerpulse.sources.tables import read_parquet_or_empty, read_table
 
 DASHBOARD_DAY = dt.date(2024, 1, 1)
 LEADERBOARD_SIZE = 10
@@ -124,6 +124,12 @@ def all_partitions(mentions: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     return with_classes(ranked).select(*PARTITION_COLUMNS, *LEADERBOARD_COLUMNS)
 
 
+BOARD_SCHEMA = (
+    "rank int, ticker string, count bigint, mean_score double, sentiment_score double, sentiment string, "
+    "border_colour string, background_colour string, year int, month int, day int"
+)
+
+
 def write_leaderboards(boards: DataFrame, path: str) -> None:
     """Store leaderboards partitioned by year, month and weekday, replacing
     only the partitions present in ``boards``."""
@@ -137,7 +143,7 @@ def write_leaderboards(boards: DataFrame, path: str) -> None:
 
 
 def read_leaderboards(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = read_parquet_or_empty(spark, path, BOARD_SCHEMA)
     return df.select(*PARTITION_COLUMNS, *LEADERBOARD_COLUMNS)
 
 

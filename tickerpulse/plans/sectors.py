@@ -6,7 +6,7 @@ of the sector, its share of the day's posts that name any listed ticker, its
 rank among the day's sectors (posts descending, sector ascending, a null sector
 being a group of its own) and its rank the day before.
 
-One pass over the posts: each post gets an id right after deduplication, its
+One pass over the posts: each post is known by a digest of its time and text, its
 set of sectors is gathered per post (bounded by the number of sectors), and the
 post's first sector also marks the post, so the day's total comes from the
 same rows as the per-sector counts.
@@ -24,7 +24,8 @@ from tickerpulse.sources.tables import read_table
 
 def sector_days(post_rows: DataFrame, listing: DataFrame) -> DataFrame:
     """``date, sector, posts, day_posts, share`` for every date and sector with posts."""
-    with_id = post_rows.withColumn("pid", F.monotonically_increasing_id())
+    digest = F.unhex(F.sha2(F.concat_ws("\n", "created_at", "text"), 256))
+    with_id = post_rows.withColumn("pid", digest)
     named = post_tickers(with_id, "event_time", "pid")
     sectors = listing.select(F.col("symbol").alias("ticker"), "sector")
     joined = named.join(sectors, "ticker")

@@ -1,8 +1,7 @@
 """Sentiment of the stored cleaned texts: lexicon sums, rule-based scores, unknown words.
 
 Texts are the distinct non-null ``cleaned_tweet`` values of the mention table.
-Each distinct text gets a numeric id right after deduplication, and word rows
-carry only that id, never the text, so a long text is not copied per word;
+Each distinct text is known by its digest, and word rows carry only that, never the text, so a long text is not copied per word;
 the per-word work is combined per text before it shuffles.
 """
 
@@ -21,7 +20,7 @@ from tickerpulse.sources.tables import read_table
 def distinct_texts(mentions: DataFrame) -> DataFrame:
     """``text_id, cleaned_tweet`` for every distinct non-null cleaned text."""
     texts = mentions.select("cleaned_tweet").where(F.col("cleaned_tweet").isNotNull()).distinct()
-    return texts.withColumn("text_id", F.monotonically_increasing_id())
+    return texts.withColumn("text_id", F.unhex(F.sha2("cleaned_tweet", 256)))
 
 
 def lexicon_scores(mentions: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tickerpulse.operators.ordering import positions
 from tickerpulse.operators.posts import decoded_records
 from tickerpulse.operators.sizing import broadcast_if_small
 from tickerpulse.session import configure, run_folder
-from tickerpulse.sources.tables import read_table
+from tickerpulse.sources.tables import read_parquet_or_empty, read_table
 from tickerpulse.sources.topic import is_json_object
 
 LATE_AFTER_SECONDS = 3600.0
@@ -149,7 +149,8 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """Rejected topic records with their reason, written to a quarantine table and read back."""
     path = run_folder(spark, "quarantine")
     write_rejects(rejects(_messages(spark, base)), path)
-    return spark.read.parquet(path).select("partition", "offset", "reason", "raw")
+    schema = "partition int, offset bigint, raw string, reason string"
+    return read_parquet_or_empty(spark, path, schema).select("partition", "offset", "reason", "raw")
 
 
 def offset_audit(spark: SparkSession, base: str) -> DataFrame:

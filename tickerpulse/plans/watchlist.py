@@ -21,7 +21,7 @@ from tickerpulse.operators.ranking import top_k
 from tickerpulse.operators.sizing import spread
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table
-from tickerpulse.sources.topic import is_json_object
+from tickerpulse.sources.topic import decode, is_json_object
 
 WATCHLIST_SIZE = 250
 #: Watchlists up to this size are compiled into plans as a literal set; larger
@@ -126,14 +126,10 @@ def untracked_in_tracked(post_rows: DataFrame, watch: WatchSet, listing: DataFra
     return out.select("ticker", "posts", F.coalesce("listed", F.lit(False)).alias("on_listing"))
 
 
-FRAME_FIELDS = "created_at string, text string"
-
-
 def post_fields(raw_posts: DataFrame) -> DataFrame:
     """Each JSON-object frame reduced to ``created_at`` and ``text`` and re-serialised."""
     frames = spread(raw_posts.select("received_at", "value")).where(is_json_object("value"))
-    parsed = frames.select("received_at", F.inline(F.array(F.from_json("value", FRAME_FIELDS))))
-    return parsed.select(
+    return decode(frames).select(
         "received_at", "created_at", "text", F.to_json(F.struct("created_at", "text")).alias("value")
     )
 
@@ -144,9 +140,7 @@ def tracked_frames(raw_posts: DataFrame, watch: WatchSet) -> DataFrame:
     The watchlist filter runs on each frame before the deduplicating shuffle,
     so only tracked frames are shuffled.
     """
-    frames = spread(raw_posts.select("value")).where(is_json_object("value")).select(
-        "value", F.inline(F.array(F.from_json("value", FRAME_FIELDS)))
-    )
+    frames = decode(spread(raw_posts.select("value")))
     frames = frames.where(F.col("text").isNotNull())
     frames = with_columns_once(frames, {"tickers": cashtags(F.col("text"))})
     kept = watch.tracked_rows(frames, ["value"]).select("value", "created_at", "text")
@@ -164,7 +158,7 @@ def publish_text(messages: DataFrame, path: str) -> None:
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Messages of a published text folder, decoded back into their two fields."""
     lines = spark.read.text(path)
-    return lines.select(F.inline(F.array(F.from_json("value", FRAME_FIELDS))), "value")
+    return decode(lines).select("created_at", "text", "value")
 
 
 def cap_report(listing: DataFrame) -> DataFrame:

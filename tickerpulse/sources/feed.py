@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.sizing import spread
+from tickerpulse.sources.topic import json_object, string_field
 
 FRAME_SCHEMA = (
-    "id bigint, text string, created_at string, user struct<id: bigint>, "
-    "delete struct<status: struct<id: bigint>>"
+    "id:bigint,text:variant,created_at:variant,user:struct<id:bigint>,"
+    "delete:struct<status:struct<id:bigint>>"
 )
 
 
 def parsed_frames(raw_posts: DataFrame) -> DataFrame:
     """``received_at, value`` plus the parsed frame fields (parsed once per row)."""
-    return spread(raw_posts.select("received_at", "value")).select(
-        "received_at", "value", F.inline(F.array(F.from_json("value", FRAME_SCHEMA)))
+    frames = spread(raw_posts.select("received_at", "value")).select(
+        "received_at", "value", F.inline(F.array(json_object(F.col("value"), FRAME_SCHEMA)))
     )
+    return frames.withColumns({c: string_field(F.col(c)) for c in ("text", "created_at")})
 
 
 def post_frame_rows(raw_posts: DataFrame) -> DataFrame:

@@ -71,17 +71,23 @@ def typed_listing(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a listing CSV (header on, explicit schema) into typed columns."""
-    raw = (
+def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV's columns as text; quoted names may hold commas, doubled quotes and line breaks."""
+    return (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
-    return typed_listing(raw)
+
+
+def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a listing CSV (header on, explicit schema) into typed columns."""
+    return typed_listing(read_listing_text(spark, path))
 
 
 def cap_problems(raw: DataFrame) -> DataFrame:
@@ -99,8 +105,7 @@ def cap_problems(raw: DataFrame) -> DataFrame:
 
 def read_listing_report(spark: SparkSession, path: str) -> DataFrame:
     """The cap report of the listing CSV at ``path``."""
-    raw = spark.read.schema(CSV_SCHEMA).option("header", True).option("nullValue", "").csv(path)
-    return cap_problems(raw)
+    return cap_problems(read_listing_text(spark, path))
 
 
 def load_listing(spark: SparkSession, csv_path: str, report_path: str) -> DataFrame:

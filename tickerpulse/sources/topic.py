@@ -9,10 +9,12 @@ arriving in a folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerpulse.operators.once import with_columns_once
+
 #: Schema of captured topic records (the Kafka source schema, snake-cased).
 RECORD_SCHEMA = T.StructType(
     [
@@ -26,16 +28,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-#: The fixed two-field schema of a message value.
-POST_SCHEMA = T.StructType(
-    [
-        T.StructField("created_at", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-
-RECORD_KEY = ["partition", "offset"]
-
 
 def read_topic_stream(
     spark: SparkSession,
@@ -69,23 +61,39 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
+def json_object(value: Column, fields: str) -> Column:
+    """``value`` parsed as one JSON object with the given ``fields``; null for anything else.
+
+    The JSON parser alone would also take single quotes, an object followed by
+    other text, and values that are no objects. As the only element of a strict
+    array, exactly one well-formed object is left.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def string_field(field: Column) -> Column:
+    """A field parsed as ``variant`` if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
 def decode(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``created_at`` and ``text`` parsed from the JSON message value.
 
     Values that are not a JSON object (broken, cut off) give null for both; a
-    missing or null field is null; other keys are ignored; escapes are decoded.
-    The value is parsed once per row (a generator keeps later filters from
-    re-parsing it, see :mod:`tickerpulse.operators.once`).
+    field that is missing or not a string is null; other keys are ignored;
+    escapes are decoded. The value is parsed once per row (generators keep later
+    filters and projections from re-parsing it, see
+    :mod:`tickerpulse.operators.once`).
     """
-    post = F.from_json(F.col(value).cast("string"), POST_SCHEMA)
-    return records.select(*records.columns, F.inline(F.array(post)))
-
-
-def is_json_object(value: str = "value") -> F.Column:
-    """True when the value parses as a JSON object (``{}`` included)."""
-    return F.json_object_keys(F.col(value).cast("string")).isNotNull()
+    post = json_object(F.col(value).cast("string"), "created_at:variant,text:variant")
+    parsed = records.select(*records.columns, F.inline(F.array(post)).alias("_created", "_text"))
+    fields = with_columns_once(
+        parsed, {"created_at": string_field(F.col("_created")), "text": string_field(F.col("_text"))}
+    )
+    return fields.drop("_created", "_text")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; replayed copies of a record collapse."""
-    return records.dropDuplicates(RECORD_KEY)
+def is_json_object(value: str = "value") -> Column:
+    """True when the value is exactly one JSON object (``{}`` included)."""
+    return json_object(F.col(value).cast("string"), "text:variant").isNotNull()

@@ -5,10 +5,9 @@ Each micro-batch of topic records goes through exactly the batch enrichment
 store and the quarantine table under its micro-batch id. A batch replayed after
 a failure carries the same id and overwrites its own folders, and a restart
 resumes from the checkpoint, so the store ends up holding the batch
-enrichment's rows, none twice. Replayed captures of a record are dropped in
-the stream with a watermark on the broker time (the record's timestamp is
-part of the key, so the state is evicted behind the watermark); a replay that
-still lands in a later batch is folded when the store is read.
+enrichment's rows, none twice. Records may arrive in any order and any time late: the stream
+keeps no state that could drop them. Replayed captures of a record are folded
+within their batch, and across batches when the store is read.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from tickerpulse.sources.tables import read_table, table_stream_path
 from tickerpulse.sources.topic import read_topic_stream
 from tickerpulse.streaming.runner import drain, foreach_batch
 
-REPLAY_WATERMARK = "1 hour"
-
-
 def start(
     records: DataFrame,
     emoji: EmojiMatcher,
@@ -36,14 +32,11 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start enriching the streaming ``records`` into the store."""
-    distinct = records.withWatermark("timestamp", REPLAY_WATERMARK).dropDuplicates(
-        ["partition", "offset", "timestamp"]
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         enrich_table(batch, emoji, lexicon, store_path, quarantine_path, batch_id, keep_checked=True)
 
-    return foreach_batch(distinct, write, checkpoint, processing_time=processing_time)
+    return foreach_batch(records, write, checkpoint, processing_time=processing_time)
 
 
 def stream_enrich_messages(spark: SparkSession, base: str) -> DataFrame:

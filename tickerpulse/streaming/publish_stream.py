@@ -16,20 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions.text import cashtags
-from tickerpulse.plans.watchlist import FRAME_FIELDS, WatchSet, read_published, top_by_cap
+from tickerpulse.plans.watchlist import WatchSet, read_published, top_by_cap
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table, table_stream_path
-from tickerpulse.sources.topic import is_json_object
+from tickerpulse.sources.topic import decode
 from tickerpulse.streaming.runner import drain, with_trigger
 
 RAW_SCHEMA = "value string, received_at timestamp"
 
 
 def tracked_messages(frames: DataFrame, watch: WatchSet) -> DataFrame:
-    parsed = frames.where(is_json_object("value")).select(
-        "value", F.inline(F.array(F.from_json("value", FRAME_FIELDS)))
-    )
-    parsed = parsed.where(F.col("text").isNotNull()).withColumn("tickers", cashtags(F.col("text")))
+    parsed = decode(frames.select("value")).where(F.col("text").isNotNull()).withColumn("tickers", cashtags(F.col("text")))
     hits = watch.semi_join(parsed)
     once = hits.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["digest"])
     return once.select(F.to_json(F.struct("created_at", "text")).alias("value"))
