@@ -70,6 +70,27 @@ def annotate(
     return df.mapInArrow(run, schema)
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, pa.Table]]:
+    """Consecutive rows with equal values in the first ``keys`` columns (non-null integers), across batches."""
+    held: list[pa.RecordBatch] = []
+    current: tuple = ()
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy() for i in range(keys)], axis=1)
+        starts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        edges = [0, *starts.tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:], strict=False):
+            key = tuple(values[start].tolist())
+            if held and key != current:
+                yield current, pa.Table.from_batches(held)
+                held = []
+            current = key
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield current, pa.Table.from_batches(held)
+
+
 def packed(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` as ``(__row, text)``, so that no result column can replace one of its own."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("__row"), text)

@@ -13,7 +13,8 @@ No bucket is expanded into all its pairs:
    leaders by different orders, so a group of near copies meets many of them and
    almost always hangs together after this step.
 3. Only members of one bucket that are still in different groups are compared
-   pairwise, if a sketch of their signatures does not rule a link out.
+   with each other, inside a task that holds their sets and returns links alone,
+   and only if a sketch of their signatures does not rule a link out.
 
 With 40 bands of 6 values, a pair at the threshold shares no bucket with a
 chance of 0.000005, and a more similar pair even less often.
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.batches import annotate, byte_view, slices, stored
+from tickerpulse.llm.batches import annotate, byte_view, runs_of, slices, stored
 from tickerpulse.llm.hashing import ASCII_SPACE, LOWER, SpanHasher, mix, runs
 from tickerpulse.operators.sizing import broadcast_if_small
 from tickerpulse.plans.graph import components
@@ -44,6 +45,8 @@ ORDERS = 12
 #: Signature bits (of 240) in which a linked pair differs at most: 24 are expected at the threshold, 5 deviations more allowed.
 DIFFERING = 48
 PERMUTATIONS = BANDS * ROWS // 2
+#: Shingles of one bucket that a task compares with as many others at once (8 MB each), and rows of one comparison.
+PART_SHINGLES, TILE = 1_000_000, 256
 
 
 class Shingles:
@@ -123,6 +126,16 @@ def signed(docs: DataFrame) -> DataFrame:
     return annotate(docs, make, "n_shingles long, set_key long, bands array<long>, sketch array<long>")
 
 
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)``: the sorted shingle hashes of each text as bytes."""
+
+    def make():
+        shingles = Shingles()
+        return lambda texts: {"shingles": [own.tobytes() for own in shingles.sets(texts)]}
+
+    return annotate(texts.select("doc_id", "text"), make, "shingles binary").drop("text")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` ``(a, b)`` whose full shingle sets are similar enough."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -142,36 +155,96 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
-def linked(docs: DataFrame, members: DataFrame) -> DataFrame:
+def unlike(bucket: int, rows: pa.Table) -> Iterator[tuple[int, int]]:
+    """Pairs of groups that a link within one bucket connects.
+
+    ``rows`` holds two parts of the bucket (or the same part as both sides).
+    Every candidate pair is compared in the first bucket it shares only.
+    """
+    part, label, size = (rows.column(c).to_numpy() for c in ("part", "label", "size"))
+    sketch, bands = (np.array(rows.column(c).to_pylist(), dtype=np.int64) for c in ("sketch", "bands"))
+    sketch = sketch.view(np.uint64)
+    sets = [np.frombuffer(x, dtype=np.uint64) for x in rows.column("shingles").to_pylist()]
+    within = part.min() == part.max()
+    top: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while x in top:
+            x = top[x]
+        return x
+
+    for start in range(0, len(part), TILE):
+        tile = slice(start, start + TILE)
+        least, most = np.minimum(size[tile, None], size), np.maximum(size[tile, None], size)
+        near = (label[tile, None] != label) & (100 * least >= PERCENT * most)
+        near &= np.arange(start, min(start + TILE, len(part)))[:, None] < np.arange(len(part))
+        if not within:
+            near &= part[tile, None] != part
+        if near.any():
+            differing = sum(np.bitwise_count(sketch[tile, None, i] ^ sketch[None, :, i]).astype(np.int16) for i in range(4))
+            near &= differing <= DIFFERING
+        x, y = np.nonzero(near)
+        x += start
+        for k in np.array_split(np.arange(len(x)), 1 + len(x) // 10_000):
+            first = (bands[x[k]] == bands[y[k]]).argmax(axis=1)
+            for i, j in zip(*(side[k][bands[x[k], first] == bucket].tolist() for side in (x, y)), strict=True):
+                one, other = root(int(label[i])), root(int(label[j]))
+                if one != other:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= PERCENT * (len(sets[i]) + len(sets[j]) - common):
+                        top[max(one, other)] = min(one, other)
+                        yield min(one, other), max(one, other)
+
+
+def bridges(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(old, top)`` of groups that are linked after all.
+
+    ``placed`` are the rows ``(bucket, a, size, sketch, label)`` of buckets with
+    several groups, ``sets`` the shingles and bands of their documents. A bucket
+    of more than ``PART_SHINGLES`` shingles is cut into parts, and tasks compare
+    two parts at a time.
+    """
+    weight = placed.groupBy("bucket").agg(F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
+    rows = placed.join(weight, "bucket").join(sets, "a").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    key = ["bucket", "low", "high"]
+    rows = rows.select(*key, "part", "label", "size", "sketch", "bands", "shingles")
+    rows = rows.repartition(*key).sortWithinPartitions(*key)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, group in runs_of(batches, 3):
+            pairs = list(unlike(key[0], group))
+            if pairs:
+                old, top = zip(*((b, a) for a, b in pairs), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(old, pa.int64()), pa.array(top, pa.int64())], names=["old", "top"])
+
+    return rows.mapInArrow(compare, "old long, top long")
+
+
+def linked(docs: DataFrame, firsts: DataFrame, members: DataFrame) -> DataFrame:
     """``(node, label)`` for documents linked to others; ``members`` are the rows ``(bucket, a, size, sketch, leader)``."""
     ids = members.select(F.col("a").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi"), "copies")
-    texts = texts.dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = stored(texts, "copies")
 
     a, b = F.col("a"), F.col("leader")
-    tried = stored(members.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "copies")
+    tried = members.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
     edges = stored(confirmed(tried, texts), "copies")
     groups = stored(components(edges, "a", "b").select(F.col("node").alias("a"), "label"), "copies")
 
     placed = members.join(groups, "a", "left").withColumn("label", F.coalesce("label", "a")).drop("leader")
     open_buckets = placed.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
     placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), "copies")
-    other = placed.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("a", "size", "sketch", "label")])
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(4)), F.lit(0))
-    rest = (
-        placed.join(other, "bucket")
-        .where((F.col("a") < F.col("a_b")) & (F.col("label") != F.col("label_b")))
-        .where(100 * F.least("size", "size_b") >= PERCENT * F.greatest("size", "size_b"))
-        .where(differing <= DIFFERING)
-        .select("a", F.col("a_b").alias("b"), "label", "label_b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    ids = placed.select(F.col("a").alias("doc_id")).distinct()
+    sets = with_shingles(texts.join(ids, "doc_id", "left_semi")).join(
+        firsts.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"
     )
-    rest = stored(rest, "copies")
-    bridges = confirmed(rest.select("a", "b"), texts).join(rest, ["a", "b"]).select("label", "label_b").distinct()
-    merged = components(bridges, "label", "label_b").select(F.col("node").alias("label"), F.col("label").alias("top"))
-    merged = merged.toDF("old", "top")
+    sets = sets.select(F.col("doc_id").alias("a"), "shingles", "bands")
+    late = stored(bridges(placed, sets).distinct(), "copies")
+    merged = components(late, "old", "top").select(F.col("node").alias("old"), F.col("label").alias("top"))
     nodes = groups.union(merged.select(F.col("old").alias("a"), F.col("old").alias("label"))).distinct()
+    nodes = nodes.groupBy("a").agg(F.min("label").alias("label"))
     return nodes.join(merged, F.col("label") == F.col("old"), "left").select(
         F.col("a").alias("node"), F.coalesce("top", "label").alias("label")
     )
@@ -198,7 +271,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     buckets = buckets.select("bucket", F.col("lo").bitwiseXOR(mask).alias("leader"))
     members = stored(banded.join(buckets, "bucket"), "copies")
 
-    groups = linked(docs, members)
+    groups = linked(docs, firsts, members)
     found = rows.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
     found = found.join(groups, F.col("first_id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("label", "first_id", "doc_id")).otherwise(F.col("doc_id"))
