@@ -47,7 +47,7 @@ PASSAGE = "One two three, four five six seven. Eight nine TEN eleven twelve"
 
 
 def test_leaks_in_blocks_and_removal(spark):
-    texts = awkward() | {10: f"Keep this long clean beginning of the text, please, as it is. {PASSAGE}! And this end.", 11: PASSAGE}
+    texts = awkward() | {10: f"Keep this long clean beginning of the text, please, as it is. {PASSAGE}! And this end, which is no part of it.", 11: PASSAGE}
     docs = documents(spark, texts, repeat=2)
     items = spark.createDataFrame(
         [(1, PASSAGE.upper()), (2, None), (3, "..."), (1, PASSAGE), (None, "never seen anywhere"), (4, "beginning of")],
@@ -64,7 +64,7 @@ def test_leaks_in_blocks_and_removal(spark):
     assert left.columns == docs.columns
     rows = {r["doc_id"]: r for r in left.collect()}
     assert 11 not in rows and set(rows) == set(texts) - {11}
-    assert rows[10]["text"] == "Keep this long clean  the text, please, as it is. ! And this end."
+    assert rows[10]["text"] == "Keep this long clean  the text, please, as it is. ! And this end, which is no part of it."
     assert all(rows[i]["text"] == t for i, t in awkward().items())
     assert find_leaks(docs, items.limit(0)).where("size(leak_spans) > 0").count() == 0
     assert remove_leaks(docs.limit(0), items).count() == 0

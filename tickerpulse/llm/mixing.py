@@ -28,6 +28,10 @@ from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
 
+#: Documents in a block, on average at least.
+LEAST_DOCS = 64
+
+
 @dataclass(frozen=True)
 class Mix:
     """Weights repeat over the sources in code-point order (a null source last)."""
@@ -102,12 +106,13 @@ def plan_mix(sized: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     only a part of the block is in the last copy.
     """
     spark = sized.sparkSession
-    rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    rows = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
     rows = sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in rows]
     wanted = targets(sizes, mix)
     total = max(1, sum(sizes))
-    counts = [max(1, round(mix.blocks * s / total)) for s in sizes]
+    # A block of many documents leaves many ways to take a part of it, so the part can come close to what is due.
+    counts = [max(1, min(round(mix.blocks * r["size"] / total), r["docs"] // LEAST_DOCS)) for r in rows]
     sources = spark.createDataFrame(
         [(r["source"], i, n, s, t) for i, (r, n, s, t) in enumerate(zip(rows, counts, sizes, wanted, strict=True))],
         "source string, source_no int, n_blocks int, source_size long, target double",

@@ -23,10 +23,12 @@ from tickerpulse.sources.tables import read_table
 BITS = 18
 #: Bytes of a word's beginning that form a feature of their own, beside the whole word.
 BEGINNINGS = (4, 5, 6)
-#: Labelled documents of each class that are trained on, passes over them, step size, shrinkage per step.
-PER_LABEL, PASSES, STEP, SHRINK = 3000, 10, 0.6, 0.002
+#: Labelled documents of each class that are trained on, documents in a batch, batches in all (repeated as needed).
+PER_LABEL, BATCH, STEPS = 3000, 100, 480
+#: Step size, and what every weight loses per step.
+STEP, SHRINK = 0.6, 0.002
 #: Sentence weight before any evidence: a text of many clean sentences stays clean.
-START = -10.0
+START = -9.0
 TOXIC = 0.5
 ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
 
@@ -66,10 +68,13 @@ def train(sample: pa.Table) -> np.ndarray:
     bags = Sentences(text if isinstance(text, pa.Array) else text.chunk(0), SpanHasher())
     order = np.random.default_rng(7).permutation(len(labels))
     squares = np.full(len(weights), 1e-3)
+    # Rare toxic documents count as much in all as the clean ones.
+    balance = np.clip((labels == 0).sum() / max(1, (labels == 1).sum()), 1, 20)
     sentence_at = np.searchsorted(bags.text, np.arange(len(labels) + 1))
     word_at = np.searchsorted(bags.owner, np.arange(len(bags.starts) + 1))
-    for _ in range(PASSES):
-        for batch in np.array_split(order, max(1, len(order) // 100)):
+    batches = np.array_split(order, max(1, len(order) // BATCH))
+    for _ in range(max(1, STEPS // len(batches))):
+        for batch in batches:
             sentences = np.concatenate([np.arange(sentence_at[d], sentence_at[d + 1]) for d in batch])
             if not len(sentences):
                 continue
@@ -80,7 +85,7 @@ def train(sample: pa.Table) -> np.ndarray:
             document = np.repeat(np.arange(len(batch)), sentence_at[batch + 1] - sentence_at[batch])
             evidence = np.bincount(document, np.logaddexp(0, value), len(batch))
             # Slope of the document's log-likelihood by its evidence; times each sentence's own chance.
-            pull = np.where(labels[batch] == 1, 1 / np.expm1(np.clip(evidence, 1e-12, 50)), -1.0)
+            pull = np.where(labels[batch] == 1, balance / np.expm1(np.clip(evidence, 1e-12, 50)), -1.0)
             slope = pull[document] / (1 + np.exp(-np.clip(value, -50, 50))) / len(batch)
             gradient = np.bincount(features.ravel(), np.repeat(slope[place], features.shape[1]), len(weights))
             gradient[-1] = 0
