@@ -230,3 +230,11 @@ def rule_scores(
             "s", F.when(s > 0, s + boost).when(s < 0, s - boost).otherwise(s)
         )
     return sums.select(text_col, "s", (F.rint(normalise(F.col("s")) * 10000) / 10000).alias("score"))
+
+
+def score_texts_by_rules(df: DataFrame, key: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+    """``df`` plus the rule-based ``sentiment_score`` of ``text_col``; each distinct text is scored once."""
+    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    texts = texts.withColumn("_digest", F.unhex(F.sha2(text_col, 256)))
+    scores = rule_scores(texts, "_digest", text_col, lexicon).select(text_col, F.col("score").alias("sentiment_score"))
+    return df.join(scores, text_col, "left")

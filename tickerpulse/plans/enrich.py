@@ -16,6 +16,8 @@ under a batch identity, so rewriting the same input replaces its rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,16 @@ def rejected(checked: DataFrame) -> DataFrame:
     return bad.select(*KEY, "reason", F.col("value").cast("string").alias("raw")).dropDuplicates(KEY)
 
 
-def enriched(checked: DataFrame, emoji: EmojiMatcher, lexicon: DataFrame) -> DataFrame:
-    """Mention rows of the usable, tagged records of ``checked``."""
+def enriched(checked: DataFrame, emoji: EmojiMatcher, lexicon: DataFrame, scorer: Callable = score_texts) -> DataFrame:
+    """Mention rows of the usable, tagged records of ``checked``.
+
+    ``scorer`` adds ``sentiment_score``: the plain lexicon sum by default, or
+    :func:`tickerpulse.operators.rules.score_texts_by_rules`.
+    """
     good = checked.where(F.col("reason").isNull() & (F.size("tickers") > 0))
     good = good.select(*KEY, "event_time", "text", "tickers").dropDuplicates(KEY)
     good = with_clean_text(good, KEY, emoji)
-    scored = score_texts(good, KEY, "cleaned_tweet", lexicon)
+    scored = scorer(good, KEY, "cleaned_tweet", lexicon)
     parts = time_part_columns(F.col("event_time"))
     rows = scored.select(
         *KEY,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.operators.latest import TICKER_KEY, TICKER_KEY_ORDER, latest_per_key
+from tickerpulse.sources.tables import read_parquet_or_empty
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 BATCH_COLUMN = "batch_id"
@@ -94,7 +95,7 @@ def write_mentions(df: DataFrame, path: str, batch_id: str | int) -> None:
 
 def read_mentions(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
     """All stored mention rows (every batch), with partition columns typed."""
-    df = spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
+    df = read_parquet_or_empty(spark, path, STORED_SCHEMA)
     return df if with_batch else df.select(*MENTION_COLUMNS)
 
 
