@@ -66,5 +66,6 @@ def test_leaks_in_blocks_and_removal(spark):
     assert 11 not in rows and set(rows) == set(texts) - {11}
     assert rows[10]["text"] == "Keep this long clean  the text, please, as it is. ! And this end, which is no part of it."
     assert all(rows[i]["text"] == t for i, t in awkward().items())
+    assert sorted(map(str, remove_leaks(docs, items, block_words=5).collect())) == sorted(map(str, left.collect()))
     assert find_leaks(docs, items.limit(0)).where("size(leak_spans) > 0").count() == 0
     assert remove_leaks(docs.limit(0), items).count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tickerpulse.session import run_folder
 
 #: Text bytes handled at once inside a task; one longer text still forms a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

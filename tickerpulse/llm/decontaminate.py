@@ -18,7 +18,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.batches import annotate, as_bytes, packed, shared, stored, unpacked
@@ -191,18 +191,38 @@ def blocks(items: DataFrame, limit: int = BLOCK_WORDS) -> Iterator[list[tuple[st
     yield block
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+def without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    if not spans:
+        return text
+    data = text.encode()
+    places = [m.span() for m in WORD.finditer(data)]
+    keep, done = [], 0
+    for start, end in spans:
+        keep.append(data[done : places[start][0]])
+        done = places[end - 1][1]
+    return b"".join([*keep, data[done:]]).decode()
+
+
+def find_leaks(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS, cut: bool = False
+) -> DataFrame:
     """``docs`` plus ``n_words``, ``leak_spans`` (word positions, ends exclusive) and ``leak_items`` (sorted ids).
 
-    Texts and items that are null or have no words neither leak nor cause
-    leaks. Repeated items count once; an item without an id still marks the
-    words it shares but is not listed. Existing columns with the names of the
-    new ones are replaced.
+    With ``cut`` the leaks are also taken out of the text. Texts and items that
+    are null or have no words neither leak nor cause leaks. Repeated items count
+    once; an item without an id still marks the words it shares but is not
+    listed. Existing columns with the names of the new ones are replaced.
     """
-    for i, block in enumerate(blocks(items, block_words)):
+    fields = "n_words long, leak_spans array<struct<start:long,end:long>>, leak_items array<string>"
+    rest = blocks(items, block_words)
+    block, first = next(rest), True
+    while block is not None:
+        following = next(rest, None)
         load = shared(docs.sparkSession, ItemAutomaton(block, window))
+        last = following is None
 
-        def make(load=load):
+        def make(load=load, last=last):
             automaton = load()
 
             def compute(texts: pa.Array, *earlier: pa.Array) -> dict:
@@ -216,51 +236,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
                         for s, old in zip(spans, earlier[0].to_pylist(), strict=True)
                     ]
                     names = [n.union(old) for n, old in zip(names, earlier[1].to_pylist(), strict=True)]
-                return {
+                out = {
                     "n_words": [len(w) for w in words],
                     "leak_spans": [[{"start": a, "end": b} for a, b in s] for s in spans],
                     "leak_items": [sorted(n) for n in names],
                 }
+                if cut and last:
+                    out["text"] = [without(t, s) for t, s in zip(texts.to_pylist(), spans, strict=True)]
+                return out
 
             return compute
 
         docs = annotate(
-            stored(docs, "leaks") if i else docs,
+            docs if first else stored(docs, "leaks"),
             make,
-            "n_words long, leak_spans array<struct<start:long,end:long>>, leak_items array<string>",
-            also=["leak_spans", "leak_items"] if i else (),
+            f"{fields}, text string" if cut and last else fields,
+            also=() if first else ("leak_spans", "leak_items"),
         )
+        block, first = following, False
     return docs
 
 
-def without(text: str, spans: list[dict]) -> str:
-    """``text`` without the words of ``spans`` and what stands between them."""
-    data = text.encode()
-    places = [m.span() for m in WORD.finditer(data)]
-    keep, done = [], 0
-    for span in spans:
-        keep.append(data[done : places[span["start"]][0]])
-        done = places[span["end"] - 1][1]
-    return b"".join([*keep, data[done:]]).decode()
+def leaked_words() -> Column:
+    return F.aggregate("leak_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_leaks(docs: DataFrame, items: DataFrame, max_share: float = MAX_SHARE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with leaks cut out of the texts; texts that are mostly leaks go altogether."""
-    found = find_leaks(packed(docs), items)
-    leaked = F.aggregate("leak_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    found = found.where(leaked <= max_share * F.col("n_words"))
-
-    def make():
-        def compute(texts: pa.Array, spans: pa.Array) -> dict:
-            return {
-                "text": [
-                    without(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-                ]
-            }
-
-        return compute
-
-    return unpacked(annotate(found, make, "text string", also=["leak_spans"]), docs.columns)
+    found = find_leaks(packed(docs), items, block_words=block_words, cut=True)
+    return unpacked(found.where(leaked_words() <= max_share * F.col("n_words")), docs.columns)
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:
@@ -268,7 +272,7 @@ def document_leaks(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     found = find_leaks(docs, read_table(spark, base, "benchmark"))
-    hit = F.aggregate("leak_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    hit = leaked_words()
     return found.select(
         "doc_id",
         "n_words",
