@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 #: Settings every job expects. Time parts are taken in UTC, so the session
 #: time zone must be UTC; AQE re-plans joins and coalesces small shuffles, but
 #: not below 256 KB per task: the text stages are CPU-bound, so a small shuffle
-#: is still worth several tasks (large shuffles are unaffected).
+#: is still worth several tasks (large shuffles are unaffected). Rows go to
+#: Python in batches of 8 MB, so that long texts don't fill an executor.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
 }
 
 
