@@ -67,6 +67,10 @@ def has_cashtag() -> F.Column:
     return F.size(F.col("tickers")) > 0
 
 
+def names_several() -> F.Column:
+    return F.size(F.array_distinct(F.col("tickers"))) > 1
+
+
 def post_tickers(post_rows: DataFrame, *keep: str) -> DataFrame:
     """One row per post and distinct ticker it names (a post counts once per ticker)."""
     return post_rows.select(

@@ -28,14 +28,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one file with one row group is read by a single
     task, which then parses every JSON value and runs every regular expression
-    alone. When the input has fewer partitions than the session has task
-    slots, rows are dealt round-robin over all slots first. Large inputs
-    already have more partitions than slots and pass through untouched, and so
-    do streams (their micro-batches are spread inside ``foreachBatch``).
+    alone. When the input keeps less than a quarter of the session's task slots
+    busy, rows are dealt round-robin over all slots first. Larger inputs pass
+    through untouched, and so do streams (their micro-batches are spread inside ``foreachBatch``).
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if 4 * df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df

@@ -75,23 +75,35 @@ def approx_authors_per_ticker(frames: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
     )
 
 
+#: Parts in which a ticker-day's authors are ranked.
+AUTHOR_BUCKETS = 64
+
+
 def concentration(frames: DataFrame, top: int = 5) -> DataFrame:
     """Per UTC date and ticker: posts, authors and the share of the ``top`` loudest authors.
 
-    Counts are aggregated per (date, ticker, author) first -- spreading a loud
-    author or a hot ticker over many tasks -- and the ranking window runs on
-    those aggregates, one ticker-day per window.
+    Counts are aggregated per (date, ticker, author) first. The authors of one
+    ticker-day are then ranked in ``AUTHOR_BUCKETS`` separate buckets, and only
+    the loudest of each bucket meet, so a hot ticker's authors never gather in
+    one task.
     """
     dated = with_tickers(frames).withColumn("date", F.to_date(event_time(F.col("created_at"))))
     rows = dated.where(F.col("date").isNotNull()).select("date", "user_id", F.explode("tickers").alias("ticker"))
     per_author = rows.groupBy("date", "ticker", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("date", "ticker").orderBy(F.col("n").desc(), F.col("user_id").asc())
+    per_author = per_author.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(AUTHOR_BUCKETS)))
+    order = Window.partitionBy("date", "ticker", "bucket").orderBy(F.col("n").desc())
     ranked = per_author.withColumn("r", F.row_number().over(order))
-    agg = ranked.groupBy("date", "ticker").agg(
+    buckets = ranked.groupBy("date", "ticker", "bucket").agg(
         F.sum("n").alias("posts"),
         F.count(F.lit(1)).alias("authors"),
-        F.sum(F.when(F.col("r") <= top, F.col("n")).otherwise(0)).alias("top_posts"),
+        F.collect_list(F.when(F.col("r") <= top, F.col("n"))).alias("loudest"),
+    )
+    agg = buckets.groupBy("date", "ticker").agg(
+        F.sum("posts").alias("posts"),
+        F.sum("authors").alias("authors"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("loudest")), asc=False), 1, top).alias("loudest"),
     )
+    agg = agg.withColumn("top_posts", F.aggregate("loudest", F.lit(0).cast("bigint"), lambda s, n: s + n)).drop("loudest")
     return agg.withColumn("top_share", F.col("top_posts") / F.col("posts"))
 
 

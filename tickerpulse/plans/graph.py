@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.posts import posts
+from tickerpulse.operators.posts import names_several, posts
 from tickerpulse.session import checkpoint_root, configure
 from tickerpulse.sources.tables import read_table
 
+
 def _cut(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
@@ -80,7 +81,7 @@ def star_edges(post_rows: DataFrame) -> DataFrame:
 def co_mention_components(spark: SparkSession, base: str) -> DataFrame:
     """Ticker clusters of the co-mention graph with their smallest ticker and size."""
     configure(spark)
-    edges = star_edges(posts(read_table(spark, base, "messages")))
+    edges = star_edges(posts(read_table(spark, base, "messages"), where=names_several()))
     comps = components(edges)
     return comps.select(
         F.col("node").alias("ticker"), F.col("label").alias("component"), "size"

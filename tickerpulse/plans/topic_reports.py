@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.text import cashtags, hashtags, is_retweet
 from tickerpulse.operators.emoji_match import EmojiMatcher
 from tickerpulse.operators.once import with_columns_once
-from tickerpulse.operators.posts import decoded_records, post_tickers, posts, valid_posts_filter
+from tickerpulse.operators.posts import decoded_records, has_cashtag, names_several, post_tickers, posts, valid_posts_filter
 from tickerpulse.operators.ranking import by_count_then_ticker, rank_within
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
@@ -59,24 +59,15 @@ def spikes(hourly: DataFrame, min_posts: int = 10, factor: float = 3.0, hours: i
 def pairs(post_rows: DataFrame) -> DataFrame:
     """Unordered ticker pairs named together, counted once per post.
 
-    Pairs are enumerated inside each post's own sorted ticker list (bounded by
-    the post's length) with array functions, then counted with a map-side
-    combined aggregation.
+    Each ticker of a post's sorted list is paired with those behind it, one row
+    at a time, so a post naming thousands never holds all its pairs at once; the
+    counts are combined map-side.
     """
     sorted_tickers = F.array_sort(F.array_distinct(F.col("tickers")))
     multi = post_rows.select(sorted_tickers.alias("t")).where(F.size("t") >= 2)
-    n = F.size("t")
-    pair_list = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice(F.col("t"), i + 1, n),
-                lambda b: F.struct(F.element_at(F.col("t"), i).alias("ticker_a"), b.alias("ticker_b")),
-            ),
-        )
-    )
+    firsts = multi.select("t", F.posexplode("t").alias("i", "ticker_a")).where(F.col("i") < F.size("t") - 1)
     return (
-        multi.select(F.inline(pair_list))
+        firsts.select("ticker_a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("ticker_b"))
         .groupBy("ticker_a", "ticker_b")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
@@ -215,32 +206,32 @@ def _posts(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def hourly_mention_volume(spark: SparkSession, base: str) -> DataFrame:
     """Distinct posts per ticker and UTC hour."""
-    return ticker_hours(_posts(spark, base))
+    return ticker_hours(_posts(spark, base, where=has_cashtag()))
 
 
 def mention_spikes(spark: SparkSession, base: str) -> DataFrame:
     """Ticker hours far above the ticker's own previous-day level."""
-    return spikes(ticker_hours(_posts(spark, base)))
+    return spikes(ticker_hours(_posts(spark, base, where=has_cashtag())))
 
 
 def co_mention_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Edge list of the co-mention graph: ticker pairs and their shared posts."""
-    return pairs(_posts(spark, base))
+    return pairs(_posts(spark, base, where=names_several()))
 
 
 def calendar_day_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """The ten most-named tickers of each UTC calendar day."""
-    return daily_top(ticker_days(_posts(spark, base)))
+    return daily_top(ticker_days(_posts(spark, base, where=has_cashtag())))
 
 
 def rank_changes_daily(spark: SparkSession, base: str) -> DataFrame:
     """Each day's top ten and how each moved against the previous day."""
-    return rank_moves(ticker_days(_posts(spark, base)))
+    return rank_moves(ticker_days(_posts(spark, base, where=has_cashtag())))
 
 
 def mention_share_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Each ticker's share of the day's posts with a cashtag."""
-    return day_shares(_posts(spark, base))
+    return day_shares(_posts(spark, base, where=has_cashtag()))
 
 
 def posts_without_cashtags(spark: SparkSession, base: str) -> DataFrame:
@@ -255,7 +246,7 @@ def hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def retweet_share_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """Per ticker, posts, retweets and the retweet share."""
-    return retweet_shares(_posts(spark, base))
+    return retweet_shares(_posts(spark, base, where=has_cashtag()))
 
 
 def ticker_first_mention(spark: SparkSession, base: str) -> DataFrame:
@@ -267,9 +258,9 @@ def ticker_first_mention(spark: SparkSession, base: str) -> DataFrame:
 def emoji_usage_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """Emoji accompanying each ticker's posts, by name."""
     emoji = EmojiMatcher(read_table(spark, base, "emoji_names"))
-    return emoji_by_ticker(_posts(spark, base), emoji)
+    return emoji_by_ticker(_posts(spark, base, where=has_cashtag()), emoji)
 
 
 def unlisted_ticker_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Cashtags matching no listed symbol, with volume, for listing upkeep."""
-    return unlisted(_posts(spark, base), read_table(spark, base, "listing"))
+    return unlisted(_posts(spark, base, where=has_cashtag()), read_table(spark, base, "listing"))

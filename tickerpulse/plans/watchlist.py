@@ -18,7 +18,7 @@ from tickerpulse.functions.text import cashtags
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import decoded_records, post_tickers, posts
 from tickerpulse.operators.ranking import top_k
-from tickerpulse.operators.sizing import spread
+from tickerpulse.operators.sizing import broadcast_if_small, spread
 from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.tables import read_table
 from tickerpulse.sources.topic import decode, is_json_object
@@ -97,7 +97,7 @@ def tracked_records(messages: DataFrame, watch: WatchSet) -> DataFrame:
 
 def coverage(post_rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Posts, first and last sighting of every watchlist symbol (0 / null if never)."""
-    wl = F.broadcast(watchlist.select("rank", F.col("symbol").alias("ticker")))
+    wl = broadcast_if_small(watchlist.select("rank", F.col("symbol").alias("ticker")))
     named = post_tickers(post_rows, "event_time").join(wl.select("ticker"), "ticker")
     stats = named.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("posts"),
