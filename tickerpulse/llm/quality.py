@@ -57,11 +57,10 @@ def train(sample: pa.Table) -> np.ndarray:
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (size, WIDTH)).astype(np.float32)
     layer, bias = np.zeros((WIDTH, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
     labels = sample.column("label").to_numpy()
-    bags = []
+    bags, hasher = [], SpanHasher()
     for batch in sample.select(["text"]).to_batches(max_chunksize=200):
-        features = Features(batch.column(0), hasher := SpanHasher())
+        features = Features(batch.column(0), hasher)
         bags += [np.unique(features.of(i), return_counts=True) for i in range(batch.num_rows)]
-        del hasher
     steps = PASSES * max(1, len(bags))
     done = 0
     for _ in range(PASSES):
