@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_root
 from tests.llm.odd_rows import awkward, documents
 from tickerpulse.llm import languages, quality, toxicity
+from tickerpulse.llm.hashing import SpanHasher
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,19 @@ def test_toxic_sentences_are_located(spark):
     assert toxicity.score_toxicity(new, nothing).where("score >= 0.5").count() == 0
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    weights = toxicity.learn(documents(spark, TOXIC), spark.createDataFrame([(i, i % 2) for i in TOXIC], "doc_id long, toxic int"))
+    calm = "We had tea. " * 20_000
+    # A word that is only faintly suspicious: far from toxic in any sentence, but in all of them.
+    faint = weights.copy()
+    faint[toxicity.Sentences(pa.array(["tea"]), SpanHasher()).features[0, 0]] += 3
+    new = documents(spark, {1: calm, 2: calm + "You are a vile gronk, go away. " + calm})
+    for learned in (weights, faint):
+        rows = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(new, learned).collect()}
+        assert rows[1] < 0.1 and rows[2] >= 0.5
+    assert [r["doc_id"] for r in toxicity.without_toxic(new, weights).collect()] == [1]
+
+
 def test_quality_of_odd_rows(spark):
     bad = documents(spark, {i: "BUY!! NOW!! " * 9 if i % 2 else f"A quiet sentence about the number {i}." for i in range(60)})
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, label int")

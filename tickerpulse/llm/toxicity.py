@@ -4,6 +4,9 @@ Multiple-instance learning: a document is a bag of sentences, each sentence has
 a chance of being toxic, and the document is toxic unless every sentence is
 clean (noisy-or). Training only needs labels of documents; the sentence model is
 linear in hashed words and word beginnings, so inflected forms count too.
+
+A text is as toxic as its most toxic passage of neighbouring sentences. Faint
+evidence, which any clean text has here and there, thus doesn't add up with length.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ BEGINNINGS = (4, 5, 6)
 PER_LABEL, BATCH, STEPS = 3000, 100, 480
 #: Step size, and what every weight loses per step.
 STEP, SHRINK = 0.6, 0.002
-#: Sentence weight before any evidence: a text of many clean sentences stays clean.
+#: Sentence weight before any evidence.
 START = -9.0
+#: Neighbouring sentences whose evidence counts together when a text is scored.
+PASSAGE = 32
 TOXIC = 0.5
 ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
 
@@ -95,6 +100,19 @@ def train(sample: pa.Table) -> np.ndarray:
     return weights
 
 
+def worst_passage(value: np.ndarray, text: np.ndarray, start: float, n: int) -> np.ndarray:
+    """Evidence of the most toxic passage of each of ``n`` texts, from the weights of their sentences.
+
+    Sentences that weigh no more than ``start`` hold no evidence and add nothing.
+    """
+    total = np.append(0, np.cumsum(np.where(value > start, np.logaddexp(0, value), 0)))
+    place = np.arange(len(value)) + 1
+    first = np.searchsorted(text, text)
+    worst = np.zeros(n)
+    np.maximum.at(worst, text, total[place] - total[np.maximum(first, place - PASSAGE)])
+    return worst
+
+
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` plus ``score`` (0 to 1) and ``toxic_spans``, the sentences that are toxic by themselves.
 
@@ -109,7 +127,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         def compute(texts: pa.Array) -> dict:
             bags = Sentences(texts, hasher)
             value = weights[-1] + np.bincount(bags.owner, weights[bags.features].sum(axis=1), len(bags.starts))
-            evidence = np.bincount(bags.text, np.logaddexp(0, value), len(texts))
+            evidence = worst_passage(value, bags.text, weights[-1], len(texts))
             spans: list[list[dict]] = [[] for _ in range(len(texts))]
             bad = np.flatnonzero(value >= 0)
             if len(bad):
