@@ -55,6 +55,14 @@ def test_scored_kinds_and_context():
     assert spans("sample dummy token = aaaaaaaabbbb version") == []
 
 
+def test_secrets_are_found_whole_and_in_any_case():
+    # Invented tokens.
+    long = "eyJh.bGci-Oi_9" * 300
+    for text in (f"token = {long} end", f"TOKEN = {long} end", f"Api_Key: '{long}' end"):
+        start = text.index(long)
+        assert [s[:3] for s in spans(text)] == [(start, start + len(long), "secret")]
+
+
 def test_odd_rows_and_masking(spark):
     texts = awkward() | {10: "write to me@example.com or 10.0.0.1", 11: "é🚀 me@example.com"}
     docs = documents(spark, texts, repeat=2)

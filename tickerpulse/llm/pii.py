@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 SECRET = re.compile(
     r"\bAKIA[A-Z0-9]{16}\b"
-    r"|\b(?:password|passwd|secret|token|api_key|apikey)\b[ \t]{0,3}[=:][ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,200})"
+    r"|\b(?i:password|passwd|secret|token|api_key|apikey)\b[ \t]{0,3}[=:][ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,}+)"
 )
 
 #: Words near a span (in lower case) that speak for its kind, and words that speak against any kind.
