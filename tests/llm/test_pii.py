@@ -63,6 +63,15 @@ def test_secrets_are_found_whole_and_in_any_case():
         assert [s[:3] for s in spans(text)] == [(start, start + len(long), "secret")]
 
 
+def test_account_numbers_among_other_capitals():
+    # Published sample account numbers; the words around them are invented.
+    one, two = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    for text in (f"{one} BIC NWBKGB2L", f"REF AB12 NO 4711 {one} 2024 EUR", f"{one} {two} {one}", f"{two.replace(' ', '')} {one} X"):
+        want = sorted(m.span() for n in (one, two, two.replace(" ", "")) for m in re.finditer(n, text))
+        assert [(s, e) for s, e, k, _ in spans(text) if k == "iban"] == want
+    assert not [s for s in spans("GB82 WEST 1234 5698 7654 33 BIC") if s[2] == "iban"]
+
+
 def test_odd_rows_and_masking(spark):
     texts = awkward() | {10: "write to me@example.com or 10.0.0.1", 11: "é🚀 me@example.com"}
     docs = documents(spark, texts, repeat=2)

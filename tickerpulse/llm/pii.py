@@ -8,7 +8,9 @@ and ``secret`` (passwords, tokens and keys, proposed by form). Words nearby that
 speak of the kind raise a span's score, words that speak of samples lower it.
 
 Matches of one kind never overlap; a match that fails its check is dropped and
-the search goes on behind it. All patterns run in time linear in the text.
+the search goes on behind it. Account numbers are tried from every word on and up
+to every word end, since other words in capitals or digits may stand around them.
+All patterns run in time linear in the text.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b)")
 SECRET = re.compile(
     r"\bAKIA[A-Z0-9]{16}\b"
     r"|\b(?i:password|passwd|secret|token|api_key|apikey)\b[ \t]{0,3}[=:][ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,}+)"
@@ -82,6 +84,19 @@ def emails(text: str):
         at = text.find("@", free)
 
 
+def accounts(text: str):
+    """Each account number: from where one may begin, the longest run of words that passes the check."""
+    free = 0
+    for m in IBAN.finditer(text):
+        words = m[1].split(" ") if m.start() >= free else []
+        while len(account := "".join(words)) >= 15:
+            if mod97(account):
+                free = m.start() + len(" ".join(words))
+                yield m.start(), free
+                break
+            words.pop()
+
+
 def candidates(text: str):
     """``(start, end, kind)`` of every span whose pattern and check hold."""
     for start, end in emails(text):
@@ -96,9 +111,8 @@ def candidates(text: str):
         for m in PHONE.finditer(text):
             if 9 <= len(digits_of(m[0])) <= 15:
                 yield *m.span(), "phone"
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield *m.span(), "iban"
+    for start, end in accounts(text):
+        yield start, end, "iban"
     for m in SECRET.finditer(text):
         yield *(m.span(1) if m[1] else m.span()), "secret"
 
