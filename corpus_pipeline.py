@@ -20,6 +20,9 @@ from tickerpulse.llm.toxicity import held_out, learn, without_toxic
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
+#: Words of the shingles that near copies share.
+SHINGLE_WORDS = 5
+
 
 def in_step(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` counted anew, after a change of the texts."""
@@ -37,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     configure(spark)
-    return without_copies(docs)
+    return without_copies(docs, SHINGLE_WORDS)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

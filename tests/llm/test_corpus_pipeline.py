@@ -4,6 +4,7 @@ import os
 
 import corpus_pipeline
 from tests.llm.odd_rows import awkward, documents
+from tickerpulse.llm.near_copies import without_copies
 
 
 def test_stages_keep_the_columns_of_documents(spark, sf001):
@@ -18,6 +19,16 @@ def test_stages_keep_the_columns_of_documents(spark, sf001):
     assert docs.where("text rlike '@mail[0-9]'").count() == 0
 
 
+def test_texts_with_scattered_changes_are_no_copies(spark, sf001):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    one_change = [*words[:100], "x", *words[101:]]
+    # Shared shingles of 1 and 2: 82 % of those of four words, but 77 % of those of five.
+    docs = documents(spark, {i: " ".join(t) for i, t in enumerate([words, changed, one_change], 1)})
+    assert {r["doc_id"] for r in without_copies(docs, 4).collect()} == {1}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_copies(spark, docs, sf001).collect()} == {1, 2}
+
+
 def test_stages_take_odd_and_empty_tables(spark, sf001, odd):
     given = documents(spark, awkward(), repeat=2)
     for name, stage in corpus_pipeline.STAGES:

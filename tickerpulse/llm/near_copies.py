@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing.
 
-A document's set are its distinct shingles of four words. Each permutation
+A document's set are its distinct shingles of a few words. Each permutation
 gives two signature values, the least and the greatest shingle, so half the
 hashing fills a signature; bands of it put similar documents into common
 buckets. Candidates are then confirmed on the full shingle sets and linked at a
@@ -36,6 +36,7 @@ from tickerpulse.plans.graph import components
 from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
+#: Words of a shingle unless the caller says otherwise; longer shingles make a stricter test.
 WORDS = 4
 BANDS, ROWS = 40, 6
 #: Least similarity in percent.
@@ -50,10 +51,10 @@ PART_SHINGLES, TILE = 1_000_000, 256
 
 
 class Shingles:
-    """Distinct shingle hashes of texts."""
+    """Distinct hashes of the shingles of ``size`` words in texts; a shorter text is one shingle."""
 
-    def __init__(self) -> None:
-        self.hasher = SpanHasher()
+    def __init__(self, size: int) -> None:
+        self.size, self.hasher = size, SpanHasher()
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, edges = byte_view(texts)
@@ -61,11 +62,11 @@ class Shingles:
         words = self.hasher(LOWER[data], starts, ends)
         first = np.searchsorted(starts, edges)
         joined = words.copy()
-        for i in range(1, WORDS):
+        for i in range(1, self.size):
             joined[: len(words) - i] = mix(joined[: len(words) - i] * np.uint64(0x9E3779B97F4A7C15) + words[i:])
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-            if b - a >= WORDS:
-                yield np.unique(joined[a : b - WORDS + 1])
+            if b - a >= self.size:
+                yield np.unique(joined[a : b - self.size + 1])
             elif b > a:
                 total = np.uint64(b - a)
                 for w in words[a:b]:
@@ -93,11 +94,11 @@ class MinMaxSignature:
         return np.concatenate([low, high])
 
 
-def signed(docs: DataFrame) -> DataFrame:
+def signed(docs: DataFrame, words: int) -> DataFrame:
     """``docs`` plus ``n_shingles``, ``set_key`` (equal for equal sets), ``bands`` and the ``sketch`` bits."""
 
     def make():
-        shingles, signature = Shingles(), MinMaxSignature()
+        shingles, signature = Shingles(words), MinMaxSignature()
         band_no = np.arange(BANDS, dtype=np.uint64)
 
         def compute(texts: pa.Array) -> dict:
@@ -126,24 +127,24 @@ def signed(docs: DataFrame) -> DataFrame:
     return annotate(docs, make, "n_shingles long, set_key long, bands array<long>, sketch array<long>")
 
 
-def with_shingles(texts: DataFrame) -> DataFrame:
+def with_shingles(texts: DataFrame, words: int) -> DataFrame:
     """``(doc_id, shingles)``: the sorted shingle hashes of each text as bytes."""
 
     def make():
-        shingles = Shingles()
+        shingles = Shingles(words)
         return lambda texts: {"shingles": [own.tobytes() for own in shingles.sets(texts)]}
 
     return annotate(texts.select("doc_id", "text"), make, "shingles binary").drop("text")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The ``pairs`` ``(a, b)`` whose full shingle sets are similar enough."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
+        shingles = Shingles(words)
         for batch in batches:
             for part in slices(batch, 3):
                 keep = []
@@ -222,7 +223,7 @@ def bridges(placed: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "old long, top long")
 
 
-def linked(docs: DataFrame, firsts: DataFrame, members: DataFrame) -> DataFrame:
+def linked(docs: DataFrame, firsts: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """``(node, label)`` for documents linked to others; ``members`` are the rows ``(bucket, a, size, sketch, leader)``."""
     ids = members.select(F.col("a").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -230,14 +231,14 @@ def linked(docs: DataFrame, firsts: DataFrame, members: DataFrame) -> DataFrame:
 
     a, b = F.col("a"), F.col("leader")
     tried = members.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-    edges = stored(confirmed(tried, texts), "copies")
+    edges = stored(confirmed(tried, texts, words), "copies")
     groups = stored(components(edges, "a", "b").select(F.col("node").alias("a"), "label"), "copies")
 
     placed = members.join(groups, "a", "left").withColumn("label", F.coalesce("label", "a")).drop("leader")
     open_buckets = placed.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
     placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), "copies")
     ids = placed.select(F.col("a").alias("doc_id")).distinct()
-    sets = with_shingles(texts.join(ids, "doc_id", "left_semi")).join(
+    sets = with_shingles(texts.join(ids, "doc_id", "left_semi"), words).join(
         firsts.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"
     )
     sets = sets.select(F.col("doc_id").alias("a"), "shingles", "bands")
@@ -250,15 +251,15 @@ def linked(docs: DataFrame, firsts: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def find_copies(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
+def find_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``, by shingles of ``words`` words.
 
     ``component_id`` is the smallest id that links lead to; that document is
     ``kept``. Texts that are null or have no words are linked with nothing.
     Rows with the same id count as one document; rows without an id are linked
     with nothing and kept.
     """
-    rows = stored(signed(docs.select("doc_id", "text")).drop("text"), "copies")
+    rows = stored(signed(docs.select("doc_id", "text"), words).drop("text"), "copies")
     filled = rows.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = stored(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "copies")
 
@@ -271,7 +272,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     buckets = buckets.select("bucket", F.col("lo").bitwiseXOR(mask).alias("leader"))
     members = stored(banded.join(buckets, "bucket"), "copies")
 
-    groups = linked(docs, firsts, members)
+    groups = linked(docs, firsts, members, words)
     found = rows.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
     found = found.join(groups, F.col("first_id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("label", "first_id", "doc_id")).otherwise(F.col("doc_id"))
@@ -280,9 +281,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """The rows of ``docs`` that stay when each group of near copies keeps one document."""
-    gone = find_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = find_copies(docs, words).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
