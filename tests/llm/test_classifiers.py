@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -97,3 +98,20 @@ def test_languages_of_odd_rows_and_mixtures(spark):
     assert all(rows[i][0] in ("en", "de") for i in (4, 5, 6, 7, 8))
     assert {r["lang_pred"] for r in languages.identify(new, labelled.limit(0)).collect()} == {"und"}
     assert languages.identify(new.limit(0), labelled).count() == 0
+
+
+def test_texts_of_many_languages(spark):
+    rng = random.Random(2)
+    # Six invented languages, each with letters and words of its own.
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy", "äöüßz"]
+    words = [["".join(rng.choices(own, k=5)) for _ in range(30)] for own in letters]
+
+    def text(share: dict[int, int]) -> str:
+        return " ".join(" ".join(rng.choices(words[i], k=n)) for i, n in share.items())
+
+    labelled = spark.createDataFrame([(f"l{i}", text({i: 3000})) for i in range(6)], "lang string, text string")
+    texts = {1: text({0: 80, 1: 80, 2: 80, 3: 80, 4: 80, 5: 100}), 2: "\u2177", 3: " " * 64 + "\u2177", 4: " " * 6400 + "b"}
+    rows = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in languages.identify(documents(spark, texts), labelled).collect()}
+    assert rows[1][0] == "l5" and rows[1][1] == pytest.approx(0.2, abs=0.02)
+    # The Roman numeral is a number, wherever it stands.
+    assert rows[2] == rows[3] == ("und", 0.0) and rows[4][0] == "l0"

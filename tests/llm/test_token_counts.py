@@ -38,3 +38,10 @@ def test_odd_rows(spark, vocabulary):
         n = len(library.encode(text, add_special_tokens=False).ids)
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(text.encode()), n, n > 3)
     assert count_tokens(documents(spark, texts).limit(0), vocabulary).count() == 0
+
+
+def test_slices_without_any_text(spark, vocabulary):
+    counter = TokenCounter(Merges(vocabulary))
+    assert counter.count([]) == [] and counter.count([None]) == [0] and counter.count(["", None, ""]) == [0, 0, 0]
+    rows = count_tokens(documents(spark, {1: None, 2: "", 3: None}).coalesce(1), vocabulary).collect()
+    assert [(r["n_bytes"], r["n_tokens"], r["over_limit"]) for r in rows] == [(0, 0, False)] * 3

@@ -22,8 +22,8 @@ from tickerpulse.session import configure
 from tickerpulse.sources.tables import read_table
 
 GRAM, BITS = 4, 16
-#: Languages considered for one text at most, log-likelihood each further one must gain per log word, rounds.
-MOST, PENALTY, ROUNDS = 4, 4.0, 12
+#: Log-likelihood that each further language must gain per log word, and rounds of estimation.
+PENALTY, ROUNDS = 4.0, 12
 NONE = "und"
 
 #: ASCII letters in lower case and non-ASCII bytes stay, everything else becomes a space.
@@ -31,7 +31,7 @@ LETTERS = np.where((np.arange(256) >= 128) | np.isin(LOWER, np.arange(97, 123)),
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and (text[:64].upper() != text[:64].lower() or any(c.isalpha() for c in text))
+    return text is not None and any(map(str.isalpha, text))
 
 
 def count_grams(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -131,7 +131,7 @@ class LanguageMixture:
         base = float(shift.sum(dtype=np.float64))
         chosen = [int(alone.argmax())]
         best, result = single, (0, 0.0)
-        while len(chosen) < min(MOST, len(self.names)):
+        while len(chosen) < len(self.names):
             # Next comes the language that explains best what the chosen ones explain worst.
             gain = np.maximum(chance - chance[:, chosen].max(axis=1, keepdims=True), 0).sum(axis=0)
             chosen.append(int(gain.argmax()))

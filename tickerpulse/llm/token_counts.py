@@ -115,7 +115,7 @@ class TokenCounter:
     def _totals(self, cuts: list[list[str]]) -> list[int]:
         """Tokens of several texts, each given as its pre-tokens."""
         counts = self.merges.count([p.encode() for c in cuts for p in c])
-        ends = np.cumsum([len(c) for c in cuts])
+        ends = np.cumsum([len(c) for c in cuts], dtype=np.int64)
         sums = np.append(0, np.cumsum(counts))[ends]
         return np.diff(sums, prepend=0).tolist()
 
