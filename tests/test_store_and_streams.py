@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from tickerpulse.operators.emoji_match import EmojiMatcher
-from tickerpulse.operators.latest import current_mentions
 from tickerpulse.operators.ordering import positions
 from tickerpulse.plans import enrich, leaderboard, topic_reports, watchlist
 from tickerpulse.sources import mention_store as store
@@ -79,47 +78,6 @@ def test_partition_read_lists_one_partition(spark, sf001, scratch_dir):
     assert_same_rows(part.toPandas(), want.toPandas(), store.MENTION_COLUMNS)
 
 
-def test_merge_batch_upserts(spark, scratch_dir):
-    # Rows made up for the test: replacements, ties broken by text, a null score,
-    # keys only in the table and keys only in the batch.
-    cols = "year int, month int, day int, hour int, minute int, second int, ticker string, sentiment_score float, cleaned_tweet string, text string, write_time timestamp"
-    t0, t1 = dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 2, 1, 0, 0)
-    table = [
-        (2024, 1, 1, 1, 1, 1, "AA", 0.1, "x", "x1", t0),
-        (2024, 1, 1, 1, 1, 2, "BB", 0.2, "y", "y1", t0),
-        (2024, 1, 2, 1, 1, 1, "CC", 0.3, "z", "z1", t0),
-    ]
-    batch = [
-        (2024, 1, 1, 1, 1, 1, "AA", None, "x", "x2", t1),
-        (2024, 1, 1, 1, 1, 1, "AA", 0.9, "x", "x0", t1),
-        (2024, 1, 1, 1, 1, 2, "BB", 0.5, "y", "y0", t0 - dt.timedelta(days=1)),
-        (2024, 1, 3, 5, 5, 5, "DD", 0.4, "w", "w1", t1),
-    ]
-    path = fresh(scratch_dir, "keyed")
-    store.write_keyed_table(spark.createDataFrame(table, cols), f"{path}/table")
-    store.merge_batch(spark, f"{path}/table", spark.createDataFrame(batch, cols), f"{path}/stage1")
-    merged = {tuple(r)[:7]: (r.text, r.sentiment_score) for r in store.read_keyed_table(spark, f"{path}/table").collect()}
-    assert merged == {
-        (2024, 1, 1, 1, 1, 1, "AA"): ("x2", None),
-        (2024, 1, 1, 1, 1, 2, "BB"): ("y1", pytest.approx(0.2)),
-        (2024, 1, 2, 1, 1, 1, "CC"): ("z1", pytest.approx(0.3)),
-        (2024, 1, 3, 5, 5, 5, "DD"): ("w1", pytest.approx(0.4)),
-    }
-    store.merge_batch(spark, f"{path}/table", spark.createDataFrame(batch, cols), f"{path}/stage2")
-    again = {tuple(r)[:7]: (r.text, r.sentiment_score) for r in store.read_keyed_table(spark, f"{path}/table").collect()}
-    assert again == merged
-
-
-def test_upsert_equals_latest_of_all_writes(spark, sf001, scratch_dir):
-    m = spark.read.parquet(f"{sf001}/mentions.parquet")
-    cut = F.lit(dt.datetime(2024, 2, 15))
-    path = fresh(scratch_dir, "upsert")
-    store.write_keyed_table(current_mentions(m.where(F.col("write_time") < cut)), f"{path}/table")
-    store.merge_batch(spark, f"{path}/table", m.where(F.col("write_time") >= cut), f"{path}/stage")
-    got = store.read_keyed_table(spark, f"{path}/table")
-    assert_same_rows(got.toPandas(), current_mentions(m).toPandas(), store.MENTION_COLUMNS)
-
-
 def test_positions_number_a_global_order(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("v"), (F.col("id") % 3).alias("g"))
     numbered = positions(df, [], [F.col("v").desc()], "seq", salt=False).collect()

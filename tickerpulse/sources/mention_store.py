@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerpulse.operators.latest import TICKER_KEY, TICKER_KEY_ORDER, latest_per_key
 from tickerpulse.sources.tables import read_parquet_or_empty
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -102,47 +101,3 @@ def read_mentions(spark: SparkSession, path: str, with_batch: bool = False) -> D
 def read_partition(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
     """Every stored row of the partition ``as_of`` maps to; other folders are not listed."""
     return read_mentions(spark, path).where(partition_filter(as_of))
-
-
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame, checkpoint_dir: str) -> DataFrame:
-    """Upsert ``batch`` into the keyed table at ``path``; return the merged partitions.
-
-    The table at ``path`` holds one row per key (:data:`TICKER_KEY`). Only the
-    partitions the batch touches are read (a semi-join on the partition
-    columns lets Spark prune the others), merged with the batch keeping the
-    latest write per key, written to ``checkpoint_dir`` to cut the lineage to
-    the files about to be replaced, and then swapped in with a dynamic
-    partition overwrite, one partition folder at a time. Merging the same batch
-    again changes nothing.
-    """
-    batch = to_mention_schema(batch)
-    touched = batch.select(*PARTITION_COLUMNS).distinct()
-    existing = spark.read.schema(MENTION_SCHEMA).option("basePath", path).parquet(path)
-    affected = existing.join(touched, PARTITION_COLUMNS, "left_semi")
-    merged = latest_per_key(affected.unionByName(batch), TICKER_KEY, TICKER_KEY_ORDER)
-    merged.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").parquet(checkpoint_dir)
-    staged = spark.read.schema(MENTION_SCHEMA).parquet(checkpoint_dir)
-    (
-        staged.sortWithinPartitions(*PARTITION_COLUMNS, *newest_first())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
-    return staged
-
-
-def write_keyed_table(df: DataFrame, path: str) -> None:
-    """Write a one-row-per-key mention table partitioned by year, month and weekday."""
-    (
-        to_mention_schema(df)
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, *newest_first())
-        .write.mode("errorifexists")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MENTION_SCHEMA).option("basePath", path).parquet(path).select(*MENTION_COLUMNS)
