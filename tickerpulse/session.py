@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects. Time parts are taken in UTC, so the session
 #: time zone must be UTC; AQE re-plans joins and coalesces small shuffles, but
@@ -48,3 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/tickerpulse/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed and written to the shared checkpoint folder, which cuts its lineage."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession) + "/tickerpulse/rdd")
+    return df.checkpoint(eager=True)

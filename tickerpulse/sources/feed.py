@@ -17,7 +17,7 @@ from tickerpulse.sources.topic import json_object, string_field
 
 FRAME_SCHEMA = (
     "id:bigint,text:variant,created_at:variant,user:struct<id:bigint>,"
-    "delete:struct<status:struct<id:bigint>>"
+    "delete:struct<status:struct<id:bigint>>,retweeted_status:struct<user:struct<id:bigint>>"
 )
 
 
@@ -38,7 +38,9 @@ def post_frame_rows(raw_posts: DataFrame) -> DataFrame:
 
 
 def post_frames(raw_posts: DataFrame) -> DataFrame:
-    """One row per post id: ``id, user_id, created_at, text, received_at``.
+    """One row per post id: ``id, user_id, created_at, text, received_at, retweeted_id``.
+
+    ``retweeted_id`` is the account whose post this one retweets, if any.
 
     The kept frame is the earliest ``received_at``, then the smallest value;
     the choice is one map-side combined aggregation on the id.
@@ -54,6 +56,7 @@ def post_frames(raw_posts: DataFrame) -> DataFrame:
                 F.col("user.id").alias("user_id"),
                 "created_at",
                 "text",
+                F.col("retweeted_status.user.id").alias("retweeted_id"),
             )
         ).alias("f")
     )
@@ -63,6 +66,7 @@ def post_frames(raw_posts: DataFrame) -> DataFrame:
         F.col("f.created_at").alias("created_at"),
         F.col("f.text").alias("text"),
         F.col("f.received_at").alias("received_at"),
+        F.col("f.retweeted_id").alias("retweeted_id"),
     )
 
 
