@@ -3,13 +3,13 @@
 Unit vectors with a cosine of at least 0.95 lie within a fixed distance of each
 other, and so do their projections. Vectors are sorted by the grid cells of
 their leading principal dimensions, cells as wide as that distance, and cut into
-blocks. Two blocks are compared only if their cells are close enough, and within
-two blocks the sorted sequences are halved again and again: two intervals whose
-projections are too far apart in any dimension are skipped as a whole.
+blocks. Two blocks are compared only if their projections are close enough in every
+dimension, and within two blocks the sorted sequences are halved again and again: two
+intervals whose projections are too far apart in any dimension are skipped as a whole.
 
-Comparing two intervals yields link counts per vector and just enough links to
-connect what is connected, so a large group of copies never becomes a list of
-pairs.
+Equal vectors are compared as one, which counts as often as it is there. Comparing two
+intervals yields link counts per vector and just enough links to connect what is
+connected, so a large group of copies never becomes a list of pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.batches import stored
@@ -51,19 +51,28 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """``rows`` at length one; the largest entry is taken out first, so that huge and tiny vectors keep their direction."""
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def leading_dimensions(vectors: DataFrame, width: int) -> np.ndarray:
     """Principal directions of a bounded sample; any others would be as right, but skip less."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()
     units = np.zeros((len(rows), width))
     for unit, row in zip(units, rows, strict=True):
         unit[: len(row[0])] = row[0]
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units = unit_rows(units)
     _, directions = np.linalg.eigh(np.cov(units.T) if len(rows) > 1 else np.eye(width))
     return np.atleast_2d(directions)[:, ::-1][:, :DIMENSIONS]
 
 
 def in_grid_order(vectors: DataFrame, width: int, axes: np.ndarray) -> DataFrame:
-    """Blocks ``(block, low, high, ids, sizes, data)`` of vectors in grid order."""
+    """Blocks ``(block, low, high, ids, sizes, weights, data)`` of ``vectors`` ``(vec_id, embedding, weight)`` in grid order.
+
+    ``low`` and ``high`` bound the block's projections on each of the ``axes``.
+    """
     cells = ", ".join(f"c{i} int" for i in range(axes.shape[1]))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,18 +81,17 @@ def in_grid_order(vectors: DataFrame, width: int, axes: np.ndarray) -> DataFrame
             units = np.zeros((len(lists), width))
             for unit, row in zip(units, lists, strict=True):
                 unit[: len(row)] = row
-            # The largest entry first, so that very large and very small vectors keep their direction.
-            units /= np.abs(units).max(axis=1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = unit_rows(units)
             cell = np.floor(units @ axes / REACH).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(row) for row in lists], type=pa.int32()),
+                    batch.column(2),
                     *(pa.array(c) for c in cell.T),
                     pa.array([u.tobytes() for u in units], type=pa.binary()),
                 ],
-                names=["vec_id", "size", *(f"c{i}" for i in range(cell.shape[1])), "data"],
+                names=["vec_id", "size", "weight", *(f"c{i}" for i in range(cell.shape[1])), "data"],
             )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,17 +101,18 @@ def in_grid_order(vectors: DataFrame, width: int, axes: np.ndarray) -> DataFrame
 
         def packed(rows: pa.Table) -> pa.RecordBatch:
             units = np.frombuffer(b"".join(rows.column("data").to_pylist()), dtype=np.float64).reshape(-1, width)
-            first = np.floor(units @ axes[:, 0] / REACH)
+            placed = units @ axes
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([block]),
-                    pa.array([int(first.min())], type=pa.int32()),
-                    pa.array([int(first.max())], type=pa.int32()),
+                    pa.array([placed.min(axis=0).tolist()]),
+                    pa.array([placed.max(axis=0).tolist()]),
                     pa.array([rows.column("vec_id").to_numpy().astype(np.int64).tobytes()]),
                     pa.array([rows.column("size").to_numpy().astype(np.int32).tobytes()]),
+                    pa.array([rows.column("weight").to_numpy().astype(np.int64).tobytes()]),
                     pa.array([units.tobytes()]),
                 ],
-                names=["block", "low", "high", "ids", "sizes", "data"],
+                names=["block", "low", "high", "ids", "sizes", "weights", "data"],
             )
 
         for batch in batches:
@@ -117,17 +126,19 @@ def in_grid_order(vectors: DataFrame, width: int, axes: np.ndarray) -> DataFrame
             yield packed(pa.Table.from_batches(held))
 
     order = ["size", *(f"c{i}" for i in range(axes.shape[1])), "vec_id"]
-    placed = stored(vectors.mapInArrow(place, f"vec_id long, size int, {cells}, data binary"), "vectors")
+    placed = stored(vectors.mapInArrow(place, f"vec_id long, size int, weight long, {cells}, data binary"), "vectors")
     parts = max(1, -(-placed.count() // (4 * BLOCK)))
-    ordered = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return stored(ordered.mapInArrow(cut, "block long, low int, high int, ids binary, sizes binary, data binary"), "vectors")
+    # However finely the rows were dealt, neighbouring stretches make up full blocks.
+    ordered = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order).coalesce(parts)
+    schema = "block long, low array<double>, high array<double>, ids binary, sizes binary, weights binary, data binary"
+    return stored(ordered.mapInArrow(cut, schema), "vectors")
 
 
 class Interval:
     """A stretch of vectors in grid order."""
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, units: np.ndarray, axes: np.ndarray) -> None:
-        self.ids, self.sizes, self.units = ids, sizes, units
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, weights: np.ndarray, units: np.ndarray, axes: np.ndarray) -> None:
+        self.ids, self.sizes, self.weights, self.units = ids, sizes, weights, units
         self.short, self.placed = units.astype(np.float32), units @ axes
         self.boxes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
@@ -172,10 +183,20 @@ def connected(rows: np.ndarray, columns: np.ndarray, ids: np.ndarray) -> tuple[n
 
 def links(blocks: DataFrame, width: int, axes: np.ndarray) -> DataFrame:
     """``(vec_id, other, n)`` rows: link counts to add up per vector (``other`` null), and connecting edges."""
-    near = blocks.select("block", F.explode(F.sequence("low", "high")).alias("cell"))
-    reach = blocks.select(F.col("block").alias("second"), F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)).alias("cell"))
-    pairs = near.join(reach, "cell").where("block <= second").select("block", "second").distinct()
-    data = ["ids", "sizes", "data"]
+    def cells(room: int) -> Column:
+        first = [F.floor(F.element_at(c, 1) / REACH) for c in ("low", "high")]
+        return F.explode(F.sequence(first[0] - room, first[1] + room)).alias("cell")
+
+    # Blocks meet in the cells of the first dimension; the others are checked there.
+    near = blocks.select("block", "low", "high", cells(0))
+    reach = blocks.select(F.col("block").alias("second"), F.col("low").alias("low_b"), F.col("high").alias("high_b"), cells(1))
+
+    def within(low: str, high: str) -> Column:
+        return F.forall(F.zip_with(low, high, lambda x, y: x - y), lambda gap: gap <= REACH)
+
+    close = (F.col("block") <= F.col("second")) & within("low", "high_b") & within("low_b", "high")
+    pairs = near.join(reach, "cell").where(close).select("block", "second").distinct()
+    data = ["ids", "sizes", "weights", "data"]
     left = blocks.select("block", *data)
     right = blocks.select(F.col("block").alias("second"), *[F.col(c).alias(f"{c}_b") for c in data])
     joined = pairs.join(left, "block").join(right, "second")
@@ -189,6 +210,7 @@ def links(blocks: DataFrame, width: int, axes: np.ndarray) -> DataFrame:
         return Interval(
             np.frombuffer(row[f"ids{end}"], np.int64),
             np.frombuffer(row[f"sizes{end}"], np.int32),
+            np.frombuffer(row[f"weights{end}"], np.int64),
             np.frombuffer(row[f"data{end}"], np.float64).reshape(-1, width),
             axes,
         )
@@ -212,8 +234,8 @@ def links(blocks: DataFrame, width: int, axes: np.ndarray) -> DataFrame:
             sure &= a.sizes[s + x] == b.sizes[t + y]
             x, y = x[sure], y[sure]
             if len(x):
-                counts[0][s:e] += np.bincount(x, minlength=e - s)
-                counts[1][t:f] += np.bincount(y, minlength=f - t)
+                np.add.at(counts[0], s + x, b.weights[t + y])
+                np.add.at(counts[1], t + y, a.weights[s + x])
                 edges.append(connected(x, y + (e - s), np.concatenate([a.ids[s:e], b.ids[t:f]])))
         for own, n in ((a, counts[0]), (b, counts[1])):
             some = np.flatnonzero(n)
@@ -238,18 +260,25 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     length. Rows with the same id count as one vector; rows without an id are
     kept.
     """
-    good = usable(vectors)
+    good = stored(usable(vectors).withColumns({"a": F.xxhash64("embedding"), "b": F.xxhash64(F.reverse("embedding"))}), "vectors")
     width = good.agg(F.max(F.size("embedding"))).first()[0]
     rows = vectors.select("vec_id")
     if width is None:
         found = rows.withColumns({"n_links": F.lit(0).cast("long"), "label": F.col("vec_id")})
     else:
-        axes = leading_dimensions(good, width)
-        met = stored(links(in_grid_order(good, width, axes), width, axes), "vectors")
-        counts = met.where("other is null").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+        # Equal vectors have equal digests; the smallest id stands for them.
+        same = good.groupBy("a", "b").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("weight"))
+        different = stored(same.join(good.select("vec_id", "embedding"), "vec_id").select("vec_id", "embedding", "weight", "a", "b"), "vectors")
+        axes = leading_dimensions(different, width)
+        met = stored(links(in_grid_order(different.select("vec_id", "embedding", "weight"), width, axes), width, axes), "vectors")
+        counts = met.where("other is null").groupBy("vec_id").agg(F.sum("n").alias("n"))
         edges = met.where("other is not null and other != vec_id").select("vec_id", "other").distinct()
         groups = components(edges, "vec_id", "other").select(F.col("node").alias("vec_id"), "label")
-        found = rows.join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+        own = different.select("vec_id", "weight", "a", "b").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+        answer = own.select(
+            "a", "b", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("label", "vec_id").alias("label")
+        )
+        found = rows.join(good.select("vec_id", "a", "b").join(answer, ["a", "b"]).drop("a", "b"), "vec_id", "left")
     component = F.coalesce("label", "vec_id")
     return found.select(
         "vec_id",
