@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import re
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -84,3 +86,32 @@ def test_odd_rows_and_masking(spark):
     assert by_id[10]["text"] == "write to <email> or <ip>" and by_id[10]["score"] == "own"
     assert all(by_id[i]["text"] == t for i, t in awkward().items())
     assert find_pii(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text,secret",
+    [
+        # Invented secrets in the forms people write them.
+        ('{"password": "hunter2hunter2"}', "hunter2hunter2"),
+        ("{'password':'correcthorse'}", "correcthorse"),
+        ("DB_PASSWORD=hunter2hunter2", "hunter2hunter2"),
+        ("access_token=abcdefgh12345678", "abcdefgh12345678"),
+        ("aws_secret_access_key = wJalrXUtnFEMI/K7MDENG+bPx", "wJalrXUtnFEMI/K7MDENG+bPx"),
+        ("password: hunter2hunter2\nversion: 3", "hunter2hunter2"),
+        ("api-key: c2VjcmV0c2VjcmV0Zg==", "c2VjcmV0c2VjcmV0Zg=="),
+        ("version 2 GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
+    ],
+)
+def test_secrets_as_people_write_them(text, secret):
+    assert [text[s:e] for s, e, _, _ in spans(text)] == [secret]
+
+
+@pytest.mark.parametrize("text", ["password: necessary", "The secret: Everything", "Token: REQUIRED", "subtoken 12345678", "password:\n12345678"])
+def test_prose_about_secrets_stays(text):
+    assert spans(text) == []
+
+
+def test_long_names_take_linear_time():
+    start = time.perf_counter()
+    assert spans("token_" * 200_000) == spans("password" * 200_000) == []
+    assert time.perf_counter() - start < 5

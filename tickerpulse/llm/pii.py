@@ -35,9 +35,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b)")
+#: A name that ends in, or goes on from, a word for secrets, and the value it is given. Quotes may stand around both.
 SECRET = re.compile(
     r"\bAKIA[A-Z0-9]{16}\b"
-    r"|\b(?i:password|passwd|secret|token|api_key|apikey)\b[ \t]{0,3}[=:][ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,}+)"
+    r"|(?<![A-Za-z0-9])(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)(?:[_-][A-Za-z0-9]{1,20}+){0,4}+"
+    r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}([\"']?)([A-Za-z0-9_+/.-]{8,}+={0,2})"
 )
 
 #: Words near a span (in lower case) that speak for its kind, and words that speak against any kind.
@@ -49,10 +51,10 @@ CONTEXT = {
     "iban": ("iban", "account", "bank", "transfer"),
     "secret": ("password", "token", "key", "secret", "login"),
 }
-AGAINST = ("sample", "dummy", "placeholder", "version")
+AGAINST = ("sample", "dummy", "placeholder")
 #: Characters read on either side of a span, the score its kind starts with, and the least score to report.
 WINDOW, LEAST = 40, 0.5
-PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "secret": 0.6}
+PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.6}
 
 
 def luhn(digits: str) -> bool:
@@ -97,6 +99,17 @@ def accounts(text: str):
             words.pop()
 
 
+def secrets(text: str):
+    """Each secret; a plain word behind a colon is prose, unless it is quoted."""
+    for m in SECRET.finditer(text):
+        value = m[2] or ""
+        word = not any("0" <= c <= "9" for c in value) and (value.islower() or value.isupper() or value.istitle())
+        if not value:
+            yield m.span()
+        elif not word or m[1] or text[m.start(2) - 1] == "=":
+            yield m.span(2)
+
+
 def candidates(text: str):
     """``(start, end, kind)`` of every span whose pattern and check hold."""
     for start, end in emails(text):
@@ -113,8 +126,8 @@ def candidates(text: str):
                 yield *m.span(), "phone"
     for start, end in accounts(text):
         yield start, end, "iban"
-    for m in SECRET.finditer(text):
-        yield *(m.span(1) if m[1] else m.span()), "secret"
+    for start, end in secrets(text):
+        yield start, end, "secret"
 
 
 def score(text: str, start: int, end: int, kind: str) -> float:
