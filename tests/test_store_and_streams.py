@@ -229,12 +229,24 @@ def test_live_leaderboard_equals_batch(spark, sf001, topic_files, scratch_dir):
     _run_in_two_legs(
         spark,
         folder,
-        lambda s: live_leaderboard.start(s, emoji, lexicon, f"{root}/log", f"{root}/boards", f"{root}/ck")
+        lambda s: live_leaderboard.start(s, emoji, lexicon, f"{root}/totals", f"{root}/boards", f"{root}/ck")
     )
     got = live_leaderboard.read_boards(spark, f"{root}/boards")
     unique = live_leaderboard.unique_mentions(spark.read.parquet(f"{sf001}/messages.parquet"), emoji, lexicon)
-    want = live_leaderboard.boards(unique)
-    assert_same_rows(got.toPandas(), want.toPandas(), live_leaderboard.BOARD_COLUMNS)
+    want = live_leaderboard.boards(live_leaderboard.ticker_totals(unique)).toPandas()
+    assert_same_rows(got.toPandas(), want, live_leaderboard.BOARD_COLUMNS)
+    # Totals hold a row per ticker in two slots at most, not the mentions.
+    totals = spark.read.parquet(f"{root}/totals")
+    assert totals.groupBy("year", "month", "day", "ticker").count().where("count > 2").count() == 0
+    # A batch that runs again after it was stored changes nothing.
+    last = totals.agg(F.max("batch_id")).first()[0]
+    posts = spark.read.parquet(f"{sf001}/messages.parquet").limit(300)
+    runs = []
+    for _ in range(2):
+        live_leaderboard.refresh(spark, posts, last + 1, emoji, lexicon, f"{root}/totals", f"{root}/boards")
+        runs.append(live_leaderboard.read_boards(spark, f"{root}/boards").toPandas())
+    assert_same_rows(runs[1], runs[0], live_leaderboard.BOARD_COLUMNS)
+    assert runs[0]["count"].sum() > want["count"].sum()
 
 
 def test_stream_hourly_on_an_empty_topic(spark, scratch_dir):
@@ -258,7 +270,7 @@ def test_streams_on_an_empty_topic(spark, sf001, scratch_dir):
 
     enrich_stream.start(src(), emoji, lexicon, f"{root}/m", f"{root}/q", f"{root}/ck1").awaitTermination()
     assert enrich.read_enriched(spark, f"{root}/m").count() == 0
-    live_leaderboard.start(src(), emoji, lexicon, f"{root}/log", f"{root}/b", f"{root}/ck2").awaitTermination()
+    live_leaderboard.start(src(), emoji, lexicon, f"{root}/totals", f"{root}/b", f"{root}/ck2").awaitTermination()
     assert live_leaderboard.read_boards(spark, f"{root}/b").count() == 0
 
 

@@ -25,10 +25,11 @@ from tickerpulse.session import configure, run_folder
 from tickerpulse.sources.mention_store import (
     MENTION_COLUMNS,
     newest_first,
-    partition_filter,
+    partition_of,
     read_mentions,
     write_mentions,
 )
+from tickerpulse.sources.mention_table import MentionTable
 from tickerpulse.sources.tables import read_table
 
 LOOKUP_DAY = dt.date(2024, 2, 14)
@@ -148,14 +149,19 @@ def partition_sizes(mentions: DataFrame) -> DataFrame:
     )
 
 
-def newest_first_rows(mentions: DataFrame, as_of: dt.date = NEWEST_DAY) -> DataFrame:
-    """One partition's current mentions numbered newest first.
+def day_rows(table: MentionTable, as_of: dt.date) -> DataFrame:
+    """The stored rows of the partition that ``as_of`` maps to; no other partition is read."""
+    return table.read(table.spark.createDataFrame([partition_of(as_of)], "year int, month int, day int"))
+
+
+def newest_first_rows(stored: DataFrame) -> DataFrame:
+    """The current mentions among one partition's ``stored`` rows, numbered newest first.
 
     Order: hour, minute, second descending, then cleaned text and ticker
     ascending (nulls last) -- a total order on the current rows, so numbering
     is stable.
     """
-    current = current_mentions(mentions.where(partition_filter(as_of)))
+    current = current_mentions(stored)
     order = newest_first() + [F.col("cleaned_tweet").asc_nulls_last(), F.col("ticker").asc_nulls_last()]
     numbered = positions(current, [], order, "seq", salt=False)
     return numbered.select("seq", *MENTION_COLUMNS)
@@ -169,6 +175,13 @@ def _mentions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "mentions").select(*MENTION_COLUMNS)
 
 
+def _stored(spark: SparkSession, base: str) -> MentionTable:
+    """The mentions as a stored table: partitioned by year, month and weekday, each sorted newest first."""
+    table = MentionTable(spark, run_folder(spark, "mention_table"))
+    table.append(_mentions(spark, base), "mentions")
+    return table
+
+
 def dedupe_mentions_by_ticker(spark: SparkSession, base: str) -> DataFrame:
     """The current mentions: latest write per (second, cleaned text, ticker)."""
     return current_mentions(_mentions(spark, base))
@@ -211,12 +224,12 @@ def mention_partition_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def mentions_for_day(spark: SparkSession, base: str) -> DataFrame:
     """Every stored row of the partition 2024-02-14 maps to (Wednesdays of February)."""
-    return _mentions(spark, base).where(partition_filter(LOOKUP_DAY))
+    return day_rows(_stored(spark, base), LOOKUP_DAY)
 
 
 def newest_first_job(spark: SparkSession, base: str) -> DataFrame:
     """The current mentions of the Mondays of January 2024, newest first."""
-    return newest_first_rows(_mentions(spark, base), NEWEST_DAY)
+    return newest_first_rows(day_rows(_stored(spark, base), NEWEST_DAY))
 
 
 def write_mention_partitions(spark: SparkSession, base: str) -> DataFrame:

@@ -44,8 +44,8 @@ LISTING_TYPES = {
 }
 
 
-def _blank_to_null(c: F.Column) -> F.Column:
-    return F.when(F.trim(c) != "", c)
+def _empty_to_null(c: F.Column) -> F.Column:
+    return F.when(c != "", c)
 
 
 def typed_listing(raw: DataFrame) -> DataFrame:
@@ -58,16 +58,16 @@ def typed_listing(raw: DataFrame) -> DataFrame:
 
     return raw.select(
         F.col("Symbol").alias("symbol"),
-        _blank_to_null(F.col("Name")).alias("company_name"),
+        _empty_to_null(F.col("Name")).alias("company_name"),
         num("Last Sale", r"[$,]", "double").alias("last_sale"),
         num("Net Change", r",", "double").alias("net_change"),
         num("% Change", r"%", "double").alias("pct_change"),
         num("Market Cap", r",", "double").alias("market_cap"),
-        _blank_to_null(F.col("Country")).alias("country"),
+        _empty_to_null(F.col("Country")).alias("country"),
         num("IPO Year", None, "int").alias("ipo_year"),
         num("Volume", r",", "bigint").alias("volume"),
-        _blank_to_null(F.col("Sector")).alias("sector"),
-        _blank_to_null(F.col("Industry")).alias("industry"),
+        _empty_to_null(F.col("Sector")).alias("sector"),
+        _empty_to_null(F.col("Industry")).alias("industry"),
     )
 
 
