@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.odd_rows import awkward, documents
 from tickerpulse.llm.near_copies import without_copies
@@ -30,7 +32,7 @@ def test_texts_with_scattered_changes_are_no_copies(spark, sf001):
 
 
 def test_stages_take_odd_and_empty_tables(spark, sf001, odd):
-    given = documents(spark, awkward(), repeat=2)
+    given = documents(spark, awkward(), repeat=2).withColumn("meta.url", F.lit("own"))
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, given, sf001).columns == given.columns, name
         assert stage(spark, given.limit(0), sf001).count() == 0, name

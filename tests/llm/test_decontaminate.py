@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -69,3 +70,15 @@ def test_leaks_in_blocks_and_removal(spark):
     assert sorted(map(str, remove_leaks(docs, items, block_words=5).collect())) == sorted(map(str, left.collect()))
     assert find_leaks(docs, items.limit(0)).where("size(leak_spans) > 0").count() == 0
     assert remove_leaks(docs.limit(0), items).count() == 0
+
+
+def test_repeated_words_take_linear_time():
+    start = time.perf_counter()
+    automaton = ItemAutomaton([("long", [b"a"] * 200_000), ("short", [b"a", b"a", b"a"]), ("other", [b"a", b"b"])])
+    text = [b"a"] * 200_000 + [b"b"]
+    assert automaton.leaks([text, [b"a"] * 2, [b"a"] * 3]) == [
+        ([(0, 200_001)], {0, 1, 2}),
+        ([], set()),
+        ([(0, 3)], {1}),
+    ]
+    assert time.perf_counter() - start < 20

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import awkward, documents
 from tickerpulse.llm.mixing import Mix, document_mix, mixed, split, targets
@@ -41,3 +42,10 @@ def test_mixed_rows_and_odd_documents(spark):
     copies = Counter(r["doc_id"] for r in out.select("doc_id").collect())
     assert copies and max(copies.values()) <= 4  # every row stands twice in the table
     assert mixed(docs.limit(0)).count() == 0
+
+
+def test_shards_grow_with_the_data(spark):
+    docs = documents(spark, {i: f"w{i} " * 50 for i in range(2000)})
+    out = mixed(docs, Mix(shards=2, shard_words=10_000))
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 3 * min(sizes)

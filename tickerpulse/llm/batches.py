@@ -67,7 +67,8 @@ def annotate(
                     [*(part.column(i) for i in kept), *made], names=[f.name for f in schema]
                 )
 
-    return df.mapInArrow(run, schema)
+    # Tasks find columns by position: names with dots would not be resolved here.
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))]).mapInArrow(run, schema)
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, pa.Table]]:

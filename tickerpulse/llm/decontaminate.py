@@ -58,6 +58,11 @@ class ItemAutomaton:
         coded = [[self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words] for _, words in items]
         for codes in coded:
             self._add(codes)
+        # The state that holds the last ``window`` words of what a state matched; shorter matches come first.
+        self.holder = list(range(len(self.link)))
+        for state in np.argsort(self.length, kind="stable").tolist():
+            if state and self.length[self.link[state]] >= window:
+                self.holder[state] = self.holder[self.link[state]]
         for item, codes in enumerate(coded):
             self._mark(item, codes)
         self.least = min((min(len(c), window) for c in coded if c), default=window)
@@ -101,21 +106,15 @@ class ItemAutomaton:
                 self.link[new] = self._split(state, code, self.steps[state][code])
             last = new
 
-    def _holding(self, state: int, length: int) -> int:
-        """The state that holds the last ``length`` words of what ``state`` matched."""
-        while self.length[self.link[state]] >= length:
-            state = self.link[state]
-        return state
-
     def _mark(self, item: int, codes: list[int]) -> None:
         """Note which items own each window, and where items shorter than a window end."""
         state = 0
         for i, code in enumerate(codes, 1):
             state = self.steps[state][code]
             if i >= self.window:
-                self.items_at.setdefault(self._holding(state, self.window), set()).add(item)
+                self.items_at.setdefault(self.holder[state], set()).add(item)
         if 0 < len(codes) < self.window:
-            self.short_at.setdefault(self._holding(state, len(codes)), []).append((len(codes), item))
+            self.short_at.setdefault(state, []).append((len(codes), item))
 
     def matches(self, codes: list[int]) -> Iterator[tuple[int, int, set[int]]]:
         """``(start, end, items)`` of every leak ending at a word of ``codes``."""
@@ -128,9 +127,9 @@ class ItemAutomaton:
                 continue
             state, length = self.steps[state][code], length + 1
             if length >= self.window:
-                yield i - length, i, self.items_at[self._holding(state, self.window)]
+                yield i - length, i, self.items_at[self.holder[state]]
             if self.short_at:
-                above = state
+                above = self.holder[state]
                 while above > 0:
                     for size, item in self.short_at.get(above, ()):
                         if size <= length:

@@ -34,13 +34,18 @@ LEAST_DOCS = 64
 
 @dataclass(frozen=True)
 class Mix:
-    """Weights repeat over the sources in code-point order (a null source last)."""
+    """Weights repeat over the sources in code-point order (a null source last).
+
+    ``shards`` and ``blocks`` are the least numbers; more are made so that no output
+    shard gets much more than ``shard_words`` words.
+    """
 
     weights: tuple[float, ...] = (5.0, 2.0, 1.0)
     budget: float = 1.5
     most: float = 2.0
     blocks: int = 4096
     shards: int = 64
+    shard_words: int = 50_000_000
     seed: int = 20240101
 
 
@@ -98,8 +103,8 @@ def closest_cut(part: pd.DataFrame, wanted: float) -> tuple[int, int]:
     return best[1:]
 
 
-def plan_mix(sized: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
-    """From ``(doc_id, source, size)``: a row per source, and a row per source and block.
+def plan_mix(sized: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, int]:
+    """From ``(doc_id, source, size)``: a row per source, a row per source and block, and the number of shards.
 
     Sources: ``source, n_blocks, source_size, target``. Blocks: ``source, block``,
     the output shard of each copy (``shards``), and ``mask`` and ``cut`` where
@@ -111,8 +116,10 @@ def plan_mix(sized: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     sizes = [r["size"] for r in rows]
     wanted = targets(sizes, mix)
     total = max(1, sum(sizes))
+    shards = max(mix.shards, round(sum(wanted) / mix.shard_words))
+    blocks = max(mix.blocks, 8 * shards)
     # A block of many documents leaves many ways to take a part of it, so the part can come close to what is due.
-    counts = [max(1, min(round(mix.blocks * r["size"] / total), r["docs"] // LEAST_DOCS)) for r in rows]
+    counts = [max(1, min(round(blocks * r["size"] / total), r["docs"] // LEAST_DOCS)) for r in rows]
     sources = spark.createDataFrame(
         [(r["source"], i, n, s, t) for i, (r, n, s, t) in enumerate(zip(rows, counts, sizes, wanted, strict=True))],
         "source string, source_no int, n_blocks int, source_size long, target double",
@@ -148,14 +155,14 @@ def plan_mix(sized: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
             cuts[r[0], r[1]] = (r[2], r[3])
 
     drawn = np.array([sum(n for (s, _), n in copies.items() if s == i) for i in range(len(rows))], dtype=np.int64)
-    lots = split(drawn, mix.shards, rng) if len(rows) else []
+    lots = split(drawn, shards, rng) if len(rows) else []
     homes = {i: iter(np.repeat(np.arange(len(lots)), [lot[i] for lot in lots]).tolist()) for i in range(len(rows))}
     dealt = []
     order = list(copies)
     for i in rng.permutation(len(order)).tolist():
         key = order[i]
         dealt.append((*key, [next(homes[key[0]]) for _ in range(copies[key])], *cuts.get(key, (None, None))))
-    return sources, spark.createDataFrame(dealt, "source_no int, block int, shards array<int>, mask long, cut long")
+    return sources, spark.createDataFrame(dealt, "source_no int, block int, shards array<int>, mask long, cut long"), shards
 
 
 def in_blocks(docs: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
@@ -169,7 +176,7 @@ def in_blocks(docs: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def drawn(docs: DataFrame, plan: tuple[DataFrame, DataFrame], mix: Mix) -> DataFrame:
+def drawn(docs: DataFrame, plan: tuple[DataFrame, DataFrame, int], mix: Mix) -> DataFrame:
     """``docs`` plus the columns of the plan; ``shards`` names the output shard of each copy in the mix."""
     rows = in_blocks(docs, plan[0], mix).join(F.broadcast(plan[1]), ["source_no", "block"])
     out = F.col("cut").isNotNull() & (F.col("key").bitwiseXOR(F.col("mask")) > F.col("cut"))
@@ -184,10 +191,10 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """
     slim = stored(with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "mixing")
     plan = plan_mix(slim, mix)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source")
     copies = drawn(rows, plan, mix).select("row", "key", F.posexplode("shards").alias("copy", "shard"))
     return (
-        copies.repartition(mix.shards, "shard")
+        copies.repartitionById(plan[2], F.col("shard"))
         .sortWithinPartitions("shard", F.xxhash64("key", "copy"))
         .select("row.*")
     )

@@ -284,7 +284,7 @@ def find_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
 def without_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """The rows of ``docs`` that stay when each group of near copies keeps one document."""
     gone = find_copies(docs, words).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -181,7 +181,7 @@ def mask_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     def make():
         return lambda texts: {text: [masked(t, spans(t)) for t in texts.to_pylist()]}
 
-    return annotate(docs, make, f"`{text}` string", text).select(*docs.columns)
+    return annotate(docs, make, f"`{text}` string", text).select(*[f"`{c}`" for c in docs.columns])
 
 
 def listed(spans: Column) -> Column:
