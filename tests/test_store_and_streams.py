@@ -30,6 +30,7 @@ from tickerpulse.streaming import (
     enrich_stream,
     hourly_stream,
     live_leaderboard,
+    mood_alerts,
     publish_stream,
     ticker_stats_stream,
 )
@@ -221,6 +222,55 @@ def test_stream_ticker_stats_equals_batch(spark, sf001, scratch_dir):
     assert_same_rows(got.toPandas(), want.toPandas(), ["ticker", "count", "mean_score"])
 
 
+ALERT = ["ticker", "alert_time", "old_sentiment", "sentiment", "mentions", "mean_score"]
+
+
+def test_mood_alerts_in_pieces_equal_one_batch(spark, odd, scratch_dir):
+    folder = fresh(scratch_dir, "mention_parts")
+    files = split_files(f"{odd}/mentions.parquet", folder, 6, "write_time")
+    late = fresh(scratch_dir, "later")
+    os.makedirs(late)
+    for i, f in enumerate(files):  # files are read in the order of their times
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    held = [shutil.move(f, late) for f in files[3:]]
+    root = fresh(scratch_dir, "alerts")
+    for arriving in ([], held):
+        for f in arriving:
+            shutil.copy2(f, folder)
+        src = spark.readStream.schema(store.MENTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+        mood_alerts.start(src, root, f"{root}/ck").awaitTermination()
+    got = mood_alerts.read_alerts(spark, root).toPandas()
+    assert_same_rows(got, mood_alerts.stream_mood_alerts(spark, odd).toPandas(), ALERT)
+    assert len(got) > 100
+    # The last batch runs again, as after a failure before its commit.
+    last = max(int(b) for b in os.listdir(f"{root}/firsts") if b.isdigit())
+    again = spark.read.schema(mood_alerts.FIRSTS_SCHEMA).parquet(f"{root}/firsts/{last}").toArrow()
+    mood_alerts.judge(spark, spark.createDataFrame(again), last, root)
+    assert_same_rows(mood_alerts.read_alerts(spark, root).toPandas(), got, ALERT)
+
+
+def test_mood_alerts_of_writes_at_one_time(spark, scratch_dir):
+    """Mentions made up for the test: a batch ends between writes of the same time."""
+    start = dt.datetime(2024, 1, 1, 10, 30, tzinfo=dt.timezone.utc)
+
+    def row(hours, key, score, text="a", ticker="AA"):
+        return (2024, 1, 1, 9, 0, key, ticker, score, "up", text, start + dt.timedelta(hours=hours))
+
+    batches = [
+        [row(0, i, 0.5) for i in range(4)] + [row(0, 4, 0.5)],
+        [row(0, 4, -0.9, "b"), row(0.1, 4, 0.9, "c"), row(3, 9, None)],  # the greater text counts: a mean of 0.22
+        [row(4, i, 1.0) for i in range(10, 15)] + [row(5, 0, -1.0), row(6, 0, 0.0, ticker=None)],
+        [row(60, 1, 0.0, ticker=None)],
+    ]
+    root = fresh(scratch_dir, "alerts")
+    folder = fresh(scratch_dir, "mention_batches")
+    for rows in batches:
+        spark.createDataFrame(rows, store.MENTION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        mood_alerts.start(spark.readStream.schema(store.MENTION_SCHEMA).parquet(folder), root, f"{root}/ck").awaitTermination()
+    got = [(r.alert_time.hour, r.old_sentiment, r.sentiment, r.mentions, round(r.mean_score, 3)) for r in mood_alerts.read_alerts(spark, root).collect()]
+    assert got == [(15, "neutral", "positive", 10, 0.61)]
+
+
 def test_live_leaderboard_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
     emoji = EmojiMatcher(spark.read.parquet(f"{sf001}/emoji_names.parquet"))
@@ -258,6 +308,14 @@ def test_stream_hourly_on_an_empty_topic(spark, scratch_dir):
     assert hourly_stream.read_windows(spark, f"{root}/w", f"{root}/ck").count() == 0
 
 
+def test_mood_alerts_of_an_empty_table(spark, scratch_dir):
+    folder = fresh(scratch_dir, "empty_mentions")
+    os.makedirs(folder)
+    root = fresh(scratch_dir, "alerts")
+    mood_alerts.start(spark.readStream.schema(store.MENTION_SCHEMA).parquet(folder), root, f"{root}/ck").awaitTermination()
+    assert mood_alerts.read_alerts(spark, root).count() == 0
+
+
 def test_streams_on_an_empty_topic(spark, sf001, scratch_dir):
     folder = fresh(scratch_dir, "empty_topic2")
     os.makedirs(folder)

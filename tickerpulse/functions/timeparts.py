@@ -46,6 +46,15 @@ def time_part_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def weekday_dates(year: Column, month: Column, day: Column) -> Column:
+    """The dates of a month that fall on weekday ``day``, oldest first; none if the parts are impossible."""
+    zero = F.lit(0)
+    start = F.to_date(F.try_make_timestamp(year, month, F.lit(1), zero, zero, zero))
+    first = F.date_add(start, F.pmod(day - 1 - F.weekday(start), F.lit(7)))
+    dates = F.filter(F.array(*[F.date_add(first, 7 * k) for k in range(5)]), lambda d: F.month(d) == month)
+    return F.when(day.between(1, 7) & year.between(1, 9999) & start.isNotNull(), dates).otherwise(F.array().cast("array<date>"))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, with microsecond precision, as double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

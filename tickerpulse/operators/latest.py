@@ -11,7 +11,7 @@ task, never as one large group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_KEY = ["year", "month", "day", "hour", "minute", "second"]
@@ -38,3 +38,16 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 def current_mentions(mentions: DataFrame) -> DataFrame:
     """The default view of the mention table: latest write per (second, text, ticker)."""
     return latest_per_key(mentions, TICKER_KEY, TICKER_KEY_ORDER)
+
+
+def first_write() -> Column:
+    """The earliest write of a group of mentions, as ``(age, text, sentiment_score)``.
+
+    Of writes at the same time the one with the greatest text, then score, counts.
+    ``age`` is the write time in microseconds, negated, so that the earliest is greatest.
+    """
+    return F.max(F.struct((-F.unix_micros("write_time")).alias("age"), "text", "sentiment_score"))
+
+
+def has_score(score: Column) -> Column:
+    return score.isNotNull() & ~F.isnan(score)
