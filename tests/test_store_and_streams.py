@@ -171,12 +171,16 @@ def test_stream_hourly_equals_batch(spark, sf001, topic_files, scratch_dir):
     folder, _ = topic_files
     root = fresh(scratch_dir, "stream_hourly")
     _run_in_two_legs(spark, folder, lambda s: hourly_stream.start(s, f"{root}/w", f"{root}/ck"))
-    windows = hourly_stream.read_windows(spark, f"{root}/w", f"{root}/ck")
+    closed = hourly_stream.read_windows(spark, f"{root}/w").count()
+    for _ in range(2):
+        hourly_stream.finish(spark, f"{root}/w", f"{root}/ck")
+    windows = hourly_stream.read_windows(spark, f"{root}/w")
+    assert 0 < closed < windows.count()
     got = windows.select("ticker", F.col("window_start").alias("hour_start"), "posts")
     want = topic_reports.hourly_mention_volume(spark, sf001)
     assert_same_rows(got.toPandas(), want.toPandas(), ["ticker", "hour_start", "posts"])
-    closed = spark.read.parquet(f"{root}/w")
-    assert 0 < closed.count() < windows.count()
+    # Any reader of the folder sees all of them.
+    assert spark.read.parquet(f"{root}/w").count() == windows.count()
     ends = windows.where(
         F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     )
@@ -305,7 +309,8 @@ def test_stream_hourly_on_an_empty_topic(spark, scratch_dir):
     root = fresh(scratch_dir, "stream_hourly_empty")
     src = spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
     hourly_stream.start(src, f"{root}/w", f"{root}/ck").awaitTermination()
-    assert hourly_stream.read_windows(spark, f"{root}/w", f"{root}/ck").count() == 0
+    hourly_stream.finish(spark, f"{root}/w", f"{root}/ck")
+    assert hourly_stream.read_windows(spark, f"{root}/w").count() == 0
 
 
 def test_mood_alerts_of_an_empty_table(spark, scratch_dir):

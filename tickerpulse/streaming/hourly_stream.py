@@ -7,10 +7,10 @@ more than the allowed lateness (seven days) behind the largest event time
 seen are dropped by the watermark, and window state is evicted after it.
 
 The aggregation runs in append mode: a window is written once, when the
-watermark passes its end, through Spark's exactly-once file sink. Windows
-still open when the input ends are read from the query's own state store
-(Spark's state data source), so the full result is the appended windows plus
-the open ones -- no window is in both.
+watermark passes its end, in a folder of its micro-batch, which a repeated batch
+overwrites. A stream cannot tell that its input has ended, so :func:`finish` then
+appends the windows still open, read from the query's own state store (Spark's
+state data source). The folder then holds every window once.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from tickerpulse.functions.timeparts import event_time
 from tickerpulse.operators.once import with_columns_once
 from tickerpulse.operators.posts import valid_posts_filter
 from tickerpulse.session import configure, run_folder
-from tickerpulse.sources.tables import table_stream_path
+from tickerpulse.sources.tables import read_parquet_or_empty, table_stream_path
 from tickerpulse.sources.topic import decode, read_topic_stream
-from tickerpulse.streaming.runner import drain, with_trigger
+from tickerpulse.streaming.runner import drain, foreach_batch
 
 LATENESS = "7 days"
 WINDOW = "1 hour"
@@ -61,13 +61,11 @@ WINDOW_SCHEMA = "ticker string, window_start timestamp, window_end timestamp, po
 
 def start(records: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Append every closed window to the Parquet folder ``path``."""
-    writer = (
-        hourly_counts(records)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, processing_time).start(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return foreach_batch(hourly_counts(records), write, checkpoint, "append", processing_time)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -91,10 +89,14 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def read_windows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-    """Every window's count: the appended (closed) windows plus the open ones."""
-    closed = spark.read.schema(WINDOW_SCHEMA).parquet(path)
-    return closed.unionByName(open_windows(spark, checkpoint))
+def finish(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Append the windows still open, once the input has ended and the query has stopped."""
+    open_windows(spark, checkpoint).write.mode("overwrite").parquet(f"{path}/batch=end")
+
+
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Every appended window's count."""
+    return read_parquet_or_empty(spark, path, WINDOW_SCHEMA).select("ticker", "window_start", "window_end", "posts")
 
 
 def stream_hourly_mentions(spark: SparkSession, base: str) -> DataFrame:
@@ -103,4 +105,5 @@ def stream_hourly_mentions(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "stream_hourly")
     records = read_topic_stream(spark, table_stream_path(base, "messages"))
     drain(start(records, f"{root}/windows", f"{root}/checkpoint"))
-    return read_windows(spark, f"{root}/windows", f"{root}/checkpoint")
+    finish(spark, f"{root}/windows", f"{root}/checkpoint")
+    return read_windows(spark, f"{root}/windows")
