@@ -95,3 +95,18 @@ def test_links_connect_what_similar_pairs_connect(spark):
             break
         label = new
     assert label == want
+
+
+def test_sets_are_never_sent_whole_to_every_task(spark):
+    sets = spark.range(300).selectExpr("id as key", "array(concat('a', id), concat('b', id % 7), 'c', 'd', 'e', 'f') as words")
+    links = similar_sets(sets)
+    assert links.count() == 0
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_sets_of_a_common_group_are_linked(spark):
+    words = ["a", "b", "c", "d", "e"]
+    rows = [(1, words, ["x"]), (2, words[:4], ["x", "y"]), (3, [*words, "f"], ["y"]), (4, words, ["z"]), (5, words[1:], ["y"])]
+    sets = spark.createDataFrame(rows, "key int, words array<string>, groups array<string>")
+    assert {tuple(sorted(r)) for r in similar_sets(sets, within="groups").collect()} == {(1, 2)}
+    assert len({k for r in similar_sets(sets).collect() for k in r}) == 5

@@ -8,7 +8,8 @@ smallest label among itself and its neighbours, and then the label of its
 label (pointer jumping), which shortens long chains quickly. Rounds repeat
 until no label changes; each round is a join of the edge list with the
 labels and a map-side combined minimum, and labels are written to the shared
-checkpoint folder every round to keep the plan short.
+checkpoint folder every round to keep the plan short. The joins are merge joins, as
+Spark's size estimates for checkpointed labels are too low to rule out broadcasts.
 """
 
 from __future__ import annotations
@@ -39,20 +40,20 @@ def components(edges: DataFrame, src: str = "ticker_a", dst: str = "ticker_b") -
     rounds = 0
     while True:
         rounds += 1
-        neighbour = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
+        neighbour = both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b").groupBy("a").agg(
             F.min("label").alias("nl")
         )
-        step = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left").select(
+        step = labels.join(neighbour.withColumnRenamed("a", "node").hint("merge"), "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         jumped = step.alias("s").join(
-            step.alias("t"), F.col("s.label") == F.col("t.node"), "left"
+            step.alias("t").hint("merge"), F.col("s.label") == F.col("t.node"), "left"
         ).select(
             F.col("s.node").alias("node"),
             F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
         )
         jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").where(
             F.col("label") != F.col("old")
         )
         if changed.limit(1).count() == 0:
@@ -60,7 +61,7 @@ def components(edges: DataFrame, src: str = "ticker_a", dst: str = "ticker_b") -
             break
         labels = jumped
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", "label", "size")
+    return labels.join(sizes.hint("merge"), "label").select("node", "label", "size")
 
 
 def star_edges(post_rows: DataFrame) -> DataFrame:

@@ -26,18 +26,21 @@ def promotions(posts: DataFrame) -> DataFrame:
     """Groups of near copies among the ``posts`` that name a ticker, if at least two accounts wrote them.
 
     Posts with the same words and tickers count as one text, so a text that is
-    copied any number of times is compared once.
+    copied any number of times is compared once, and only with texts that name a
+    common ticker.
     """
     own = posts.where(~F.col("text").startswith(RETWEET)).select(
         "id", "user_id", "received_at", word_set(F.col("text")).alias("words"), F.array_sort(F.array_distinct(cashtags(F.col("text")))).alias("tickers")
     )
     own = own.where(F.size("tickers") > 0).withColumn("key", F.sha2(F.to_json(F.struct("words", "tickers")), 256))
-    texts = checkpointed(own.groupBy("key").agg(F.first("words").alias("words"), F.first("tickers").alias("tickers")))
-    named = texts.select("key", "tickers")
+    texts = own.groupBy("key").agg(F.first("words").alias("words"), F.first("tickers").alias("tickers"))
+    texts = checkpointed(texts.withColumn("number", F.monotonically_increasing_id()))
+    named = texts.select("number", "key", "tickers")
     links = (
-        similar_sets(texts)
-        .join(named.toDF("a", "tickers_a"), "a")
-        .join(named.toDF("b", "tickers_b"), "b")
+        similar_sets(texts.select(F.col("number").alias("key"), "words", "tickers"), within="tickers")
+        .toDF("number_a", "number_b")
+        .join(named.toDF("number_a", "a", "tickers_a").hint("merge"), "number_a")
+        .join(named.toDF("number_b", "b", "tickers_b").hint("merge"), "number_b")
         .select(F.explode(F.array_intersect("tickers_a", "tickers_b")).alias("ticker"), "a", "b")
     )
 
@@ -51,7 +54,7 @@ def promotions(posts: DataFrame) -> DataFrame:
         F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )
     return (
-        per_account.join(groups, "place", "left")
+        per_account.join(groups.hint("merge"), "place", "left")
         .groupBy("ticker", F.coalesce("label", "place").alias("label"))
         .agg(
             F.min("id").alias("first_id"),
