@@ -226,6 +226,28 @@ def test_stream_ticker_stats_equals_batch(spark, sf001, scratch_dir):
     assert_same_rows(got.toPandas(), want.toPandas(), ["ticker", "count", "mean_score"])
 
 
+def test_ticker_stats_take_back_what_a_later_write_replaces(spark, scratch_dir):
+    """Mentions made up for the test, in three batches; the second and third replace earlier writes."""
+    folder, root = fresh(scratch_dir, "writes"), fresh(scratch_dir, "stats")
+
+    def write(hour, ticker, score, second=1):
+        return (2024, 1, 1, 9, 0, second, ticker, score, "up", "up", dt.datetime(2024, 1, 1, hour))
+
+    batches = [
+        [write(9, "AA", 0.5), write(9, "AA", 0.25, 2), write(9, "BB", 1.0)],
+        [write(11, "AA", -0.5), write(8, "BB", 0.0), write(9, "CC", float("nan"))],
+        [write(12, "AA", None), write(12, "AA", 0.75, 3)],
+    ]
+    want = [{"AA": (2, 0.375), "BB": (1, 1.0)}, {"AA": (2, -0.125), "BB": (1, 1.0), "CC": (1, None)}, {"AA": (3, 0.5), "BB": (1, 1.0), "CC": (1, None)}]
+    for rows, stats in zip(batches, want, strict=True):
+        spark.createDataFrame(rows, store.MENTION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        query = ticker_stats_stream.start(spark.readStream.schema(store.MENTION_SCHEMA).parquet(folder), f"{root}/stats", f"{root}/ck")
+        query.awaitTermination()
+        assert {r.ticker: (r["count"], r.mean_score) for r in ticker_stats_stream.read_stats(spark, f"{root}/stats").collect()} == stats
+        # The state is kept by Spark's own aggregation, without a Python call per key.
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 ALERT = ["ticker", "alert_time", "old_sentiment", "sentiment", "mentions", "mean_score"]
 
 
